@@ -66,7 +66,7 @@ CLEANED_ROWS_NO_RESULTS = CLEANED_ROWS.split(",\npending AS")[0] + "\n"
 # their latest reply, and the decoded status and candidate list.
 REPLIES = r""",
 latest AS (
-  SELECT query, arg_max(body, fetched_at) AS body, max(fetched_at) AS fetched_at, count(*) AS n_attempts
+  SELECT query, arg_max_null(body, fetched_at) AS body, max(fetched_at) AS fetched_at, count(*) AS n_attempts
   FROM responses GROUP BY query
 ),
 requests AS (
@@ -79,8 +79,7 @@ looked_up AS (
 ),
 parsed AS (
   SELECT address_key, query, found, body,
-         CASE WHEN found AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
-              THEN body END AS obj
+         CASE WHEN found AND json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS obj
   FROM looked_up
 ),
 replies AS (
@@ -88,7 +87,7 @@ replies AS (
          CASE WHEN NOT found THEN 'error'
               WHEN json_type(obj, '$.status') = 'VARCHAR' THEN json_extract_string(obj, '$.status') END AS status,
          CASE WHEN found AND json_type(obj, '$.candidates') = 'ARRAY'
-              THEN json_array_length(obj, '$.candidates') ELSE 0 END AS n_candidates,
+              THEN CAST(json_array_length(obj, '$.candidates') AS BIGINT) ELSE 0 END AS n_candidates,
          obj
   FROM parsed
 ),
@@ -144,3 +143,14 @@ appended AS (
   WHERE c.outcome = 'accepted'
 )
 """
+
+
+def json_object(b: str) -> str:
+    """DuckDB text for ``b`` when it is a JSON object, else NULL (never raises)."""
+    return f"(CASE WHEN json_valid({b}) THEN CASE WHEN json_type({b}) = 'OBJECT' THEN {b} END END)"
+
+
+def json_status(b: str) -> str:
+    """DuckDB text for the decoder's status of body ``b``."""
+    o = json_object(b)
+    return f"(CASE WHEN json_type({o}, '$.status') = 'VARCHAR' THEN json_extract_string({o}, '$.status') END)"
