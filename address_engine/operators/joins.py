@@ -43,3 +43,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, share: float = HOT
     hot_part = hot_rows.join(F.broadcast(hot_lookup), key, "left")
     cold_part = cold_rows.join(lookup, key, "left")
     return hot_part.unionByName(cold_part)
+
+
+def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Hot keys from a table that already holds a row count per key."""
+    total = counts.agg(F.sum(count_col)).scalar()
+    return counts.filter(F.col(count_col) >= total * F.lit(share)).select(key)
