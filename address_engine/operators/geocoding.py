@@ -95,15 +95,11 @@ class RateLimiter:
         self.next_at = now + self.interval
 
 
-LIVE_SCHEMA = T.StructType(
-    [
-        T.StructField("address_key", T.StringType()),
-        T.StructField("query", T.StringType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("found", T.BooleanType()),
-        T.StructField("attempts", T.IntegerType()),
-    ]
-)
+LIVE_COLUMNS = [
+    T.StructField("body", T.StringType()),
+    T.StructField("found", T.BooleanType()),
+    T.StructField("attempts", T.IntegerType()),
+]
 
 
 def geocode_live(requests: DataFrame, provider_factory: Callable[[], Callable[[str], str]], partitions: int,
@@ -115,30 +111,29 @@ def geocode_live(requests: DataFrame, provider_factory: Callable[[], Callable[[s
     a column, a plan or a log.  The requests are spread over ``partitions``
     tasks and each paces itself to ``max_qps / partitions`` calls a second,
     which bounds the total rate as long as one such job runs at a time.
+    Request columns pass through; ``body``, ``found`` and ``attempts`` are added.
 
     Calls are side effects: the caller must save the output once (see
     ``plans.geocode_run``) before using it twice, and should run this job
     without speculative execution.
     """
     per_task = max_qps / max(partitions, 1)
+    out_schema = T.StructType(list(requests.schema.fields) + LIVE_COLUMNS)
 
     def lookup_partition(batches: Iterator) -> Iterator:
         import pandas as pd
 
-        lookup = provider_factory()
+        lookup = None
         limiter = RateLimiter(per_task)
         for pdf in batches:
+            if lookup is None:
+                lookup = provider_factory()
             bodies, attempts = [], []
             for q in pdf["query"]:
                 limiter.wait()
                 body, n = call_with_retries(lookup, q, max_attempts, backoff_s)
                 bodies.append(body)
                 attempts.append(n)
-            yield pd.DataFrame({
-                "address_key": pdf["address_key"], "query": pdf["query"], "body": bodies,
-                "found": [True] * len(pdf), "attempts": pd.Series(attempts, dtype="int32"),
-            })
+            yield pdf.assign(body=bodies, found=[True] * len(pdf), attempts=pd.Series(attempts, dtype="int32"))
 
-    return requests.select("address_key", "query").repartition(partitions, "address_key").mapInPandas(
-        lookup_partition, LIVE_SCHEMA
-    )
+    return requests.repartition(partitions, "address_key").mapInPandas(lookup_partition, out_schema)
