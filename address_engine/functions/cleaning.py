@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FIELDS = ["street", "city", "postal_code", "country"]
+
 # Runs of characters other than letters, marks, numbers, '/' and '-'.
 SEPARATOR_RUN = r"[^\p{L}\p{M}\p{N}/-]+"
 # The last word of a text with at least two words.
@@ -48,36 +50,33 @@ def normalize_text(c) -> Column:
     return F.trim(F.regexp_replace(F.lower(as_column(c)), SEPARATOR_RUN, " "))
 
 
-def clean_field(c, placeholders: Iterable[str]) -> Column:
-    """Rules 1-3 for one field."""
-    return null_placeholders(normalize_text(c), placeholders)
-
-
-def expand_last_word(street: Column, abbreviations: Iterable[tuple[str, str]]) -> Column:
-    """Replace the last word of a multi-word street by its expansion."""
-    pairs = list(abbreviations)
-    if not pairs:
-        return street
-    lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
-    expansion = F.try_element_at(lookup, F.regexp_extract(street, LAST_WORD, 1))
-    head = F.regexp_replace(street, "[^ ]+$", "")
-    return F.when(expansion.isNotNull(), F.concat(head, expansion)).otherwise(street)
-
+def clean_columns(df: DataFrame, rules, inputs: dict[str, str] | None = None,
+                  outputs: dict[str, str] | None = None) -> DataFrame:
+    """Clean the four address fields of ``df`` as successive projections.
 
-def clean_postal_code(c: Column, placeholders: Iterable[str]) -> Column:
-    """Drop separators from an already cleaned postal code."""
-    return null_placeholders(F.regexp_replace(c, POSTAL_SEPARATORS, ""), placeholders)
-
-
-def cleaned_fields(rules, street="street", city="city", postal_code="postal_code", country="country") -> dict[str, Column]:
-    """Cleaned street, city, postal_code and country as named expressions."""
+    ``inputs`` and ``outputs`` map each field (street, city, postal_code,
+    country) to a column name; by default both are the field names, so the
+    fields are replaced in place.  Each rule is its own projection that
+    refers to the previous result by name, so no regular expression is
+    evaluated twice for a row; the projections still run in one generated
+    code stage.
+    """
+    inputs = inputs or {f: f for f in FIELDS}
+    outputs = outputs or dict(inputs)
     tokens = rules.placeholders
-    return {
-        "street": expand_last_word(clean_field(street, tokens), rules.abbreviations),
-        "city": clean_field(city, tokens),
-        "postal_code": clean_postal_code(clean_field(postal_code, tokens), tokens),
-        "country": clean_field(country, tokens),
-    }
+    out = df.withColumns({outputs[f]: normalize_text(F.col(inputs[f])) for f in FIELDS})
+    out = out.withColumns({outputs[f]: null_placeholders(F.col(outputs[f]), tokens) for f in FIELDS})
+    street, postal = outputs["street"], outputs["postal_code"]
+    pairs = list(rules.abbreviations)
+    if pairs:
+        lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
+        out = out.withColumn("__expansion", F.try_element_at(lookup, F.regexp_extract(F.col(street), LAST_WORD, 1)))
+        out = out.withColumn(street, F.when(
+            F.col("__expansion").isNotNull(),
+            F.concat(F.regexp_replace(F.col(street), "[^ ]+$", ""), F.col("__expansion")),
+        ).otherwise(F.col(street))).drop("__expansion")
+    out = out.withColumn(postal, F.regexp_replace(F.col(postal), POSTAL_SEPARATORS, ""))
+    return out.withColumn(postal, null_placeholders(F.col(postal), tokens))
 
 
 def reject_reason(street="street", city="city") -> Column:

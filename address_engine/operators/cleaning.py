@@ -18,7 +18,7 @@ def clean_addresses(df: DataFrame, rules: CleaningRules) -> DataFrame:
 
     The four address fields are replaced in place; other columns pass through.
     """
-    return df.withColumns(fx.cleaned_fields(rules))
+    return fx.clean_columns(df, rules)
 
 
 def validate_addresses(df: DataFrame) -> DataFrame:
@@ -26,9 +26,31 @@ def validate_addresses(df: DataFrame) -> DataFrame:
     return df.withColumn("reject_reason", fx.reject_reason())
 
 
+def keep_rows(df: DataFrame, condition) -> DataFrame:
+    """Rows where ``condition`` is true, decided after the projections above it.
+
+    A plain ``filter`` on a derived column is pushed by the optimizer below
+    the projections that compute it, which inlines the whole cleaning chain
+    into the predicate and evaluates every regular expression twice per row.
+    Generating one row for passing rows and none otherwise cannot be pushed
+    down, so the cleaning runs once; the generator stays in the same code
+    generated stage.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))))
+    return df.withColumn("__keep", keep).drop("__keep")
+
+
+def only_valid(df: DataFrame) -> DataFrame:
+    return keep_rows(df, F.col("reject_reason").isNull())
+
+
+def only_rejected(df: DataFrame) -> DataFrame:
+    return keep_rows(df, F.col("reject_reason").isNotNull())
+
+
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid and rejected rows of a validated frame, every row in exactly one."""
-    return df.filter(F.col("reject_reason").isNull()), df.filter(F.col("reject_reason").isNotNull())
+    return only_valid(df), only_rejected(df)
 
 
 def with_address_key(df: DataFrame) -> DataFrame:
@@ -44,8 +66,7 @@ def keyed_rows(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def rekey(df: DataFrame, rules: CleaningRules) -> DataFrame:
     """Clean stored fields again and compute the key they would get now."""
-    fields = fx.cleaned_fields(rules)
-    out = df.withColumns({f"new_{name}": expr for name, expr in fields.items()})
+    out = fx.clean_columns(df, rules, outputs={f: f"new_{f}" for f in fx.FIELDS})
     return out.withColumn(
         "new_key", fx.address_key("new_street", "new_city", "new_postal_code", "new_country")
     ).withColumn("changed", F.col("new_key") != F.col("address_key"))

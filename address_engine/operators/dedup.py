@@ -13,10 +13,10 @@ def dedupe_addresses(valid: DataFrame) -> DataFrame:
 
     A partial aggregate runs before the shuffle, so a hub address that holds a
     large share of the rows is reduced to one row per input partition first.
-    The fields are a function of the key, so ``any_value`` is exact.
+    The fields are a function of the key, so grouping by them as well changes
+    nothing but keeps the aggregation buffers fixed-width (a hash aggregate).
     """
-    return valid.groupBy("address_key").agg(
-        *[F.any_value(c).alias(c) for c in ADDRESS_FIELDS],
+    return valid.groupBy("address_key", *ADDRESS_FIELDS).agg(
         F.min("source_id").alias("first_source_id"),
         F.count(F.lit(1)).alias("n_source_rows"),
     )

@@ -11,8 +11,7 @@ from address_engine.schemas import ADDRESS_FIELDS
 
 def address_dimension(valid: DataFrame) -> DataFrame:
     """One row per address key with first/last use, row count and distinct source ids."""
-    return valid.groupBy("address_key").agg(
-        *[F.any_value(c).alias(c) for c in ADDRESS_FIELDS],
+    return valid.groupBy("address_key", *ADDRESS_FIELDS).agg(
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -30,9 +29,7 @@ def rows_and_addresses(valid: DataFrame, by: list[str]) -> DataFrame:
 
 def top_addresses(valid: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` keys with the most rows (ties by key), ranked from 1."""
-    counts = valid.groupBy("address_key").agg(
-        *[F.any_value(c).alias(c) for c in ADDRESS_FIELDS], F.count(F.lit(1)).alias("n_rows")
-    )
+    counts = valid.groupBy("address_key", *ADDRESS_FIELDS).agg(F.count(F.lit(1)).alias("n_rows"))
     top = counts.orderBy(F.col("n_rows").desc(), F.col("address_key").asc()).limit(n)
     # The window sees at most ``n`` rows.
     w = Window.orderBy(F.col("n_rows").desc(), F.col("address_key").asc())

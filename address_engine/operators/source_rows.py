@@ -70,7 +70,7 @@ def lag_quantiles(raw: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -
 def field_quality(raw: DataFrame, cleaned: dict) -> DataFrame:
     """Per field: rows, NULLs, placeholders, values changed and unchanged by cleaning.
 
-    ``cleaned`` maps each field to its cleaned expression.  One aggregate
+    ``cleaned`` maps each raw field column to its cleaned column.  One aggregate
     pass over the rows; the result is unpivoted to one row per field.
     """
     aggs = [F.count(F.lit(1)).alias("n_rows")]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from address_engine.operators import cleaning as clean_ops
 from address_engine.operators import cleaning as ops
 from address_engine.operators import dedup
 from address_engine.operators.geocoding import build_queries as add_queries
@@ -40,7 +41,7 @@ SELECT source_id, loaded_at, street, city, postal_code, country, reject_reason F
 
 def valid_keyed(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:
     rows = keyed_rows(spark, tables_dir, raw)
-    return rows.filter(F.col("reject_reason").isNull())
+    return clean_ops.only_valid(rows)
 
 
 def address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ SELECT address_key, street, city, postal_code, country, first_source_id, n_sourc
 def cleaning_run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second output of a cleaning run: rejected rows with their reason."""
     rows = keyed_rows(spark, tables_dir)
-    return rows.filter(F.col("reject_reason").isNotNull()).select("source_id", "loaded_at", *FIELDS, "reject_reason")
+    return clean_ops.only_rejected(rows).select("source_id", "loaded_at", *FIELDS, "reject_reason")
 
 
 def pending_lookups(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:

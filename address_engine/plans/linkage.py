@@ -80,3 +80,18 @@ walk(node, reach) AS (
 comp AS (SELECT node, min(reach) AS cluster_id FROM walk GROUP BY node)
 SELECT node AS address_key, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """)
+
+
+def probabilistic_address_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate address pairs scored with a match probability learnt from the data."""
+    from address_engine.operators import probabilistic
+
+    t = Tables(spark, tables_dir)
+    distinct = distinct_addresses(spark, tables_dir)
+    place = ["formatted_address", "lat", "lon"]
+    stored = t.results().groupBy("address_key").agg(F.min_by(F.struct(*place), "geocoded_at").alias("p"))
+    places = stored.select("address_key", F.sha2(F.to_json("p"), 256).alias("place_id"))
+    vectors = probabilistic.comparison_vectors(probabilistic.candidate_pairs(distinct), places)
+    return probabilistic.score(vectors).select(
+        "key_a", "key_b", *probabilistic.PATTERN_COLUMNS, "match_weight", "match_probability"
+    )

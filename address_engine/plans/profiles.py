@@ -37,7 +37,7 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected source rows per cleaned country and reason."""
     t = Tables(spark, tables_dir)
     rows = clean_ops.validate_addresses(clean_ops.clean_addresses(t.raw(), t.rules()))
-    return rows.filter(F.col("reject_reason").isNotNull()).groupBy("country", "reject_reason").agg(
+    return clean_ops.only_rejected(rows).groupBy("country", "reject_reason").agg(
         F.count(F.lit(1)).alias("n_rows")
     )
 

@@ -159,7 +159,7 @@ def unmatched_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = run.rejected.select("source_id", "loaded_at", F.lit(None).cast("string").alias("address_key"),
                                    F.col("reject_reason").alias("reason"))
     stored = read_results(spark, run.target).select("address_key")
-    valid = clean_ops.keyed_rows(t.raw(), t.rules()).filter(F.col("reject_reason").isNull())
+    valid = clean_ops.only_valid(clean_ops.keyed_rows(t.raw(), t.rules()))
     missing = valid.select("source_id", "loaded_at", "address_key").join(stored, "address_key", "left_anti")
     outcomes = run.matched.select("address_key", F.col("outcome").alias("reason"))
     hot = hot_keys_from_counts(run.distinct, "address_key", "n_source_rows")

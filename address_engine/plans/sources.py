@@ -182,7 +182,8 @@ FROM keyed GROUP BY country
 def field_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each address field is missing, a placeholder, or changed by cleaning."""
     t = Tables(spark, tables_dir)
-    return source_rows.field_quality(t.raw(), fx.cleaned_fields(t.rules()))
+    both = fx.clean_columns(t.raw(), t.rules(), outputs={f: f"clean_{f}" for f in fx.FIELDS})
+    return source_rows.field_quality(both, {f: F.col(f"clean_{f}") for f in fx.FIELDS})
 
 
 FIELD_QUALITY_PROFILE_SQL = sql.CLEANED_ROWS_NO_RESULTS + "".join(

@@ -82,7 +82,7 @@ NEW_ADDRESS_COLUMNS = ["address_key", *schemas.ADDRESS_FIELDS]
 def start_new_addresses(rows: DataFrame, rules: CleaningRules, sink: str, checkpoint: str,
                         available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Emit each valid address key once, the first time it is seen."""
-    keyed = clean_ops.keyed_rows(rows, rules).filter(F.col("reject_reason").isNull())
+    keyed = clean_ops.only_valid(clean_ops.keyed_rows(rows, rules))
     out = keyed.select(*NEW_ADDRESS_COLUMNS).dropDuplicates(["address_key"])
     w = out.writeStream.format("parquet").outputMode("append").option("path", sink) \
         .option("checkpointLocation", checkpoint)

@@ -48,3 +48,37 @@ def test_components_on_a_long_chain(spark, tmp_path):
     got = {r.node: (r.label, r.cluster_size) for r in labels.collect()}
     assert got["lonely"] == ("lonely", 1)
     assert all(got[f"n{i:03d}"] == ("n000", n) for i in range(n))
+
+
+def test_em_recovers_generating_parameters():
+    import itertools
+    import math
+
+    from address_engine.operators.probabilistic import LEVELS, fit_em
+
+    sizes = list(LEVELS.values())
+    lam = 0.2
+    m = [[0.7, 0.2, 0.07, 0.03], [0.8, 0.15, 0.05], [0.85, 0.1, 0.05], [0.6, 0.05, 0.35]]
+    u = [[0.02, 0.08, 0.3, 0.6], [0.1, 0.3, 0.6], [0.5, 0.2, 0.3], [0.01, 0.3, 0.69]]
+    n = 1_000_000
+    patterns = []
+    for gamma in itertools.product(*[range(s) for s in sizes]):
+        p = lam * math.prod(m[k][g] for k, g in enumerate(gamma)) + \
+            (1 - lam) * math.prod(u[k][g] for k, g in enumerate(gamma))
+        patterns.append((gamma, round(p * n)))
+    got_lam, got_m, got_u = fit_em(patterns, iterations=2000, tol=1e-12)
+    assert abs(got_lam - lam) < 0.02
+    assert abs(got_m[0][0] - m[0][0]) < 0.05 and abs(got_u[0][3] - u[0][3]) < 0.05
+
+
+def test_probabilistic_linkage_scores_every_near_duplicate(spark, odd_dir):
+    scored = jobs.probabilistic_address_linkage(spark, odd_dir)
+    near = jobs.near_duplicate_addresses(spark, odd_dir)
+    missing = near.join(scored, ["key_a", "key_b"], "left_anti").count()
+    assert missing == 0
+    assert scored.filter("match_probability IS NULL OR match_probability < 0 OR match_probability > 1").count() == 0
+    exact = scored.filter("street_level = 0 AND postal_level = 0 AND country_level = 0").agg({"match_probability": "min"})
+    far = scored.filter("street_level = 3").agg({"match_probability": "max"})
+    e, f = exact.first()[0], far.first()[0]
+    if e is not None and f is not None:
+        assert e > f
