@@ -1,11 +1,16 @@
 """A lookup join that stays balanced when a few keys hold many rows.
 
-Source rows are skewed: one hub address can hold a large share of them.  A
-plain shuffle join sends all rows of that key to one task.  ``lookup_join``
-first counts rows per key (a partial aggregate, cheap), takes the keys above
-a share of the rows - at most ``1 / share`` of them, so their lookup rows have
-a proven size bound and are broadcast - and joins only the remaining rows
-through the shuffle.  Results are whole: every row is joined exactly once.
+Source rows are skewed: one hub address can hold a large share of them, and
+a plain shuffle join sends all rows of that key to one task.  ``lookup_join``
+salts only the hot keys: each row of a hot key gets a salt in ``[0, n)`` from
+a hash of the row, each lookup row of a hot key is repeated once per salt,
+and the join runs on ``(key, salt)``.  Cold keys keep salt 0.  The result is
+exact - every row meets its key's lookup row exactly once - and needs a
+single pass over the rows.
+
+Hot keys are those holding at least ``share`` of the rows; there are at most
+``1 / share`` of them, so the list is collected to the driver with that
+bound checked, and the repeated lookup rows number at most ``n / share``.
 """
 
 from __future__ import annotations
@@ -13,39 +18,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys above this share of the rows are joined by broadcast.
+# Keys above this share of the rows are salted.
 HOT_KEY_SHARE = 0.001
+# Number of salts a hot key's rows are spread over.
+SALTS = 64
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys of ``df`` holding at least ``share`` of its rows (at most 1/share keys)."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("_n") >= total * F.lit(share)).select(key)
+    """Keys of ``df`` holding at least ``share`` of its rows (at most 1/share keys).
 
-
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, share: float = HOT_KEY_SHARE,
-                hot: DataFrame | None = None) -> DataFrame:
-    """Left join ``rows`` to ``lookup`` (unique on ``key``), splitting hot keys.
-
-    ``rows`` keeps its row count: each row gets the matching lookup columns or
-    NULLs.  Hot keys are found from ``rows`` itself, so the split follows the
-    data; the hot part of ``lookup`` is bounded by ``1 / share`` rows.  A
-    caller that already knows the row count per key passes ``hot`` instead.
+    NULL keys are kept in the result; ``hot_list`` drops them.  (Filtering
+    them here would be pushed below the projections that compute the key.)
     """
-    if hot is None:
-        hot = hot_keys(rows, key, share)
-    hot_lookup = lookup.join(F.broadcast(hot), key, "left_semi")
-    flagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    hot_rows = flagged.filter(is_hot).drop("_hot")
-    cold_rows = flagged.filter(~is_hot).drop("_hot")
-    hot_part = hot_rows.join(F.broadcast(hot_lookup), key, "left")
-    cold_part = cold_rows.join(lookup, key, "left")
-    return hot_part.unionByName(cold_part)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("_n") >= total * F.lit(share)).select(key)
 
 
 def hot_keys_from_counts(counts: DataFrame, key: str, count_col: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Hot keys from a table that already holds a row count per key."""
     total = counts.agg(F.sum(count_col)).scalar()
     return counts.filter(F.col(count_col) >= total * F.lit(share)).select(key)
+
+
+def hot_list(hot: DataFrame, share: float = HOT_KEY_SHARE) -> list:
+    """The hot keys as a list, checked against their bound of ``1 / share`` (+1 for NULL)."""
+    bound = int(1 / share) + 1
+    keys = [r[0] for r in hot.limit(bound + 1).collect()]
+    if len(keys) > bound:
+        raise AssertionError("more hot keys than their share allows")
+    return [k for k in keys if k is not None]
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, share: float = HOT_KEY_SHARE,
+                hot: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
+    """Left join ``rows`` to ``lookup`` (unique on ``key``), salting hot keys.
+
+    ``rows`` keeps its row count: each row gets the matching lookup columns or
+    NULLs.  Hot keys are counted from ``rows`` unless the caller, who may
+    already know the row count per key, passes ``hot``.
+    """
+    keys = hot_list(hot if hot is not None else hot_keys(rows, key, share), share)
+    if not keys:
+        return rows.join(lookup, key, "left")
+    is_hot = F.col(key).isin(keys)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))).otherwise(F.lit(0))
+    salted_rows = rows.withColumn("_salt", salt.cast("int"))
+    spread = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    salted_lookup = lookup.withColumn("_salt", spread)
+    return salted_rows.join(salted_lookup, [key, "_salt"], "left").drop("_salt")

@@ -23,7 +23,7 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.operators.joins import lookup_join
+from address_engine.operators.joins import hot_keys, hot_keys_from_counts, lookup_join
 
 
 def street_blocks(addresses: DataFrame) -> DataFrame:
@@ -53,11 +53,14 @@ def near_duplicates(addresses: DataFrame, max_distance: int = 1) -> DataFrame:
     if max_distance not in (0, 1):
         raise ValueError("blocking is exact for distances 0 and 1")
     cols = ["address_key", "street", "city", "postal_code", "country"]
-    b = street_blocks(addresses.select(*cols))
     block = ["city", "_lo", "_hi", "_side", "_text"]
-    a_side = b.select(*block, *[F.col(c).alias(f"a_{c}") for c in cols if c != "city"])
-    b_side = b.select(*block, *[F.col(c).alias(f"b_{c}") for c in cols if c != "city"])
-    pairs = a_side.join(b_side, block, "inner").filter(F.col("a_address_key") < F.col("b_address_key"))
+    b = street_blocks(addresses.select(*cols)).select(*block, *[c for c in cols if c != "city"])
+    # Both sides are the same frame, so the shuffle of the blocks runs once and is reused.
+    x, y = b.alias("x"), b.alias("y")
+    pairs = x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in block], "inner").select(
+        *[F.col(f"x.{c}").alias(f"a_{c}") for c in cols if c != "city"],
+        *[F.col(f"y.{c}").alias(f"b_{c}") for c in cols if c != "city"],
+    ).filter(F.col("a_address_key") < F.col("b_address_key"))
 
     def compatible(c):
         return F.col(f"a_{c}").isNull() | F.col(f"b_{c}").isNull() | (F.col(f"a_{c}") == F.col(f"b_{c}"))
@@ -72,26 +75,33 @@ def near_duplicates(addresses: DataFrame, max_distance: int = 1) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
     """``(node, label)`` where label is the smallest node of the node's component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.  Every
-    round saves the labels under ``work_dir``.  Stops when no label changes.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.  Each
+    round takes the smallest label among a node's neighbours, then lets every
+    node adopt the label of its label (pointer jumping), which shortens long
+    chains geometrically.  Labels are saved under ``work_dir`` every round;
+    the loop stops when no label changes.  Joins on a node or label that many
+    rows share (a hub) are salted.
     """
     spark = nodes.sparkSession
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct()
     und.write.mode("overwrite").parquet(posixpath.join(work_dir, "edges"))
-    und = spark.read.parquet(posixpath.join(work_dir, "edges"))
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
+    und = spark.read.parquet(posixpath.join(work_dir, "edges")).withColumnRenamed("dst", "node")
+    hot_nodes = und.groupBy("node").agg(F.count(F.lit(1)).alias("_n"))
+    hot_nodes = hot_keys_from_counts(hot_nodes, "node", "_n")
+    start = nodes.select("node").distinct().withColumn("label", F.col("node"))
+    start.write.mode("overwrite").parquet(posixpath.join(work_dir, "labels-start"))
+    labels = spark.read.parquet(posixpath.join(work_dir, "labels-start"))
     for r in range(max_rounds):
-        # Smallest label among each node's neighbours (hot destinations are split).
-        nb = lookup_join(und.withColumnRenamed("dst", "node"), labels, "node").groupBy("src").agg(
+        nb = lookup_join(und, labels, "node", hot=hot_nodes).groupBy("src").agg(
             F.min("label").alias("_nl")
         ).withColumnRenamed("src", "node")
         step = labels.join(nb, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce("_nl", F.col("label"))).alias("label")
         )
-        # Pointer jumping: adopt the label of one's label.
         hop = step.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
-        jumped = lookup_join(step, hop, "label").select(
+        hot_labels = hot_keys(labels, "label")
+        jumped = lookup_join(step, hop, "label", hot=hot_labels).select(
             "node", F.least(F.col("label"), F.coalesce("_ll", F.col("label"))).alias("label")
         )
         path = posixpath.join(work_dir, f"labels-{r:04d}")

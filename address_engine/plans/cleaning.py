@@ -40,8 +40,14 @@ SELECT source_id, loaded_at, street, city, postal_code, country, reject_reason F
 
 
 def valid_keyed(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    rows = keyed_rows(spark, tables_dir, raw)
-    return clean_ops.only_valid(rows)
+    """Valid rows with their key.
+
+    The key of a valid row is never NULL; saying so (``coalesce``) keeps joins
+    on it from inferring a not-null filter that would be pushed into the scan
+    and re-run the cleaning rules there.
+    """
+    rows = clean_ops.only_valid(keyed_rows(spark, tables_dir, raw))
+    return rows.withColumn("address_key", F.coalesce(F.col("address_key"), F.lit("")))
 
 
 def address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ SELECT address_key, street, city, postal_code, country, first_source_id, n_sourc
 
 
 def cleaning_run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The second output of a cleaning run: rejected rows with their reason."""
+    """The second output of a cleaning run: every rejected raw row with its reason."""
     rows = keyed_rows(spark, tables_dir)
     return clean_ops.only_rejected(rows).select("source_id", "loaded_at", *FIELDS, "reject_reason")
 
@@ -93,3 +99,9 @@ def build_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
 BUILD_QUERIES_SQL = sql.CLEANED_ROWS + """
 SELECT address_key, concat_ws(', ', street, postal_code, city, country) AS query FROM pending
 """
+
+
+CLEANING_RUN_REJECTS_SQL = sql.CLEANED_ROWS_NO_RESULTS + """
+SELECT source_id, loaded_at, street, city, postal_code, country, reject_reason FROM cleaned
+WHERE reject_reason IS NOT NULL
+"""

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from address_engine.operators import linkage
 from address_engine.plans import sql
 from address_engine.plans.cleaning import distinct_addresses
-from address_engine.plans.common import new_work_dir
+from address_engine.plans.common import new_work_dir, save
 from address_engine.sources.tables import Tables
 
 
 def near_duplicate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of distinct addresses whose streets are at most one edit apart."""
-    return linkage.near_duplicates(distinct_addresses(spark, tables_dir), 1)
+    """Pairs of distinct addresses whose streets are at most one edit apart.
+
+    The distinct addresses are saved first: the self join on cleaned fields
+    would otherwise have its inferred not-null filters pushed into the scan,
+    re-running the cleaning rules there.
+    """
+    work = new_work_dir(spark, "near_duplicate_addresses")
+    distinct = save(distinct_addresses(spark, tables_dir), posixpath.join(work, "distinct"))
+    return linkage.near_duplicates(distinct, 1)
 
 
 # Edit distance at most one, in code points: equal, one differing position,
@@ -48,7 +57,8 @@ SELECT key_a, key_b, CAST(street_distance AS INTEGER) AS street_distance FROM pa
 def alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address keys grouped transitively by near-duplicate spelling and shared places."""
     t = Tables(spark, tables_dir)
-    distinct = distinct_addresses(spark, tables_dir)
+    work = new_work_dir(spark, "alias_clusters")
+    distinct = save(distinct_addresses(spark, tables_dir), posixpath.join(work, "distinct"))
     results = t.results()
     nodes = distinct.select(F.col("address_key").alias("node")).unionByName(
         results.select(F.col("address_key").alias("node")))
@@ -57,7 +67,7 @@ def alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     place = ["formatted_address", "lat", "lon"]
     smallest = results.groupBy(*place).agg(F.min("address_key").alias("dst"))
     star = results.select(F.col("address_key").alias("src"), *place).join(smallest, place, "inner").select("src", "dst")
-    labels = linkage.connected_components(nodes, near.unionByName(star), new_work_dir(spark, "alias_clusters"))
+    labels = linkage.connected_components(nodes, near.unionByName(star), posixpath.join(work, "components"))
     return linkage.clusters(labels).select(
         F.col("node").alias("address_key"), F.col("label").alias("cluster_id"), "cluster_size"
     )
@@ -87,7 +97,8 @@ def probabilistic_address_linkage(spark: SparkSession, tables_dir: str) -> DataF
     from address_engine.operators import probabilistic
 
     t = Tables(spark, tables_dir)
-    distinct = distinct_addresses(spark, tables_dir)
+    work = new_work_dir(spark, "probabilistic_address_linkage")
+    distinct = save(distinct_addresses(spark, tables_dir), posixpath.join(work, "distinct"))
     place = ["formatted_address", "lat", "lon"]
     stored = t.results().groupBy("address_key").agg(F.min_by(F.struct(*place), "geocoded_at").alias("p"))
     places = stored.select("address_key", F.sha2(F.to_json("p"), 256).alias("place_id"))

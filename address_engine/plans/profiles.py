@@ -100,7 +100,7 @@ def new_addresses_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NEW_ADDRESSES_PER_DAY_SQL = sql.CLEANED_ROWS_NO_RESULTS + """
-SELECT CAST(first_created AS DATE) AS first_day, count(*) AS n_new_addresses
+SELECT CAST(first_created AT TIME ZONE 'UTC' AS DATE) AS first_day, count(*) AS n_new_addresses
 FROM (SELECT address_key, min(created_at) AS first_created FROM valid GROUP BY address_key) GROUP BY 1
 """
 
@@ -131,3 +131,18 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses carrying at least half a percent of valid source rows, with their counts."""
     return profiles.frequent_addresses(_valid(spark, tables_dir), 0.005)
+
+
+def rejected_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected source rows per UTC day of creation and reason, to date problems in the source feed."""
+    from address_engine.functions import time as tf
+
+    t = Tables(spark, tables_dir)
+    rows = clean_ops.only_rejected(clean_ops.validate_addresses(clean_ops.clean_addresses(t.raw(), t.rules())))
+    return rows.groupBy(tf.utc_date("created_at").alias("day"), "reject_reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+REJECTED_ROWS_BY_DAY_SQL = sql.CLEANED_ROWS_NO_RESULTS + """
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, reject_reason, count(*) AS n_rows FROM cleaned
+WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""

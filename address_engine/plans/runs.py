@@ -55,9 +55,7 @@ SELECT address_key, street, city, postal_code, country, formatted_address, lat,
 
 def geocode_run_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept by each stage of a full run."""
-    t = Tables(spark, tables_dir)
-    run = run_on_tables(spark, tables_dir, "geocode_run_stage_counts")
-    return run.stage_counts(t.results())
+    return run_on_tables(spark, tables_dir, "geocode_run_stage_counts").stage_counts
 
 
 GEOCODE_RUN_STAGE_COUNTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """

@@ -21,6 +21,7 @@ CASES = [
     (profiles.postal_code_conflicts, profiles.POSTAL_CODE_CONFLICTS_SQL),
     (profiles.new_addresses_per_day, profiles.NEW_ADDRESSES_PER_DAY_SQL),
     (profiles.pending_backlog_by_age, profiles.PENDING_BACKLOG_BY_AGE_SQL),
+    (profiles.rejected_rows_by_day, profiles.REJECTED_ROWS_BY_DAY_SQL),
 ]
 
 
