@@ -31,7 +31,8 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame
     them here would be pushed below the projections that compute the key.)
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    # The total is summed from the counts, so the rows are read once.
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(share)).select(key)
 
 

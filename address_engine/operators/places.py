@@ -47,15 +47,17 @@ def per_grid_cell(distinct_keys: DataFrame, degrees: int = 1) -> DataFrame:
 def coordinate_outliers(distinct_keys: DataFrame, max_km: float = 50.0) -> DataFrame:
     """Keys farther than ``max_km`` from the mean position of their (city, country).
 
-    Centres are a partial aggregate; joining them back is an equi join on
-    (city, country) with NULL country equal to NULL country.  Adaptive
-    execution splits a city whose keys would overload one task.
+    Centres are a partial aggregate.  They are joined back on one text key
+    per (city, country) - the JSON of the pair, which tells a NULL country
+    from an empty one - through the salted lookup join, so a city with a
+    very large share of the keys is spread over many tasks.
     """
-    centres = distinct_keys.groupBy("city", "country").agg(
-        F.avg("lat").alias("_clat"), F.avg("lon").alias("_clon")
-    ).withColumnsRenamed({"city": "_city", "country": "_country"})
-    cond = (F.col("city") == F.col("_city")) & F.col("country").eqNullSafe(F.col("_country"))
-    j = distinct_keys.join(centres, cond, "inner")
+    from address_engine.operators.joins import lookup_join
+
+    area = F.to_json(F.struct("city", "country"))
+    keyed = distinct_keys.withColumn("_area", area)
+    centres = keyed.groupBy("_area").agg(F.avg("lat").alias("_clat"), F.avg("lon").alias("_clon"))
+    j = lookup_join(keyed, centres, "_area")
     d = geo.haversine_km("lat", "lon", "_clat", "_clon")
     return j.withColumn("distance_km", d).filter(F.col("distance_km") > max_km).select(
         "address_key", "city", "country", "lat", "lon", "distance_km"

@@ -40,10 +40,11 @@ def frequent_addresses(valid: DataFrame, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of the valid rows, with their row counts.
 
     Counting is a partial aggregate, so the map side sends at most one row per
-    key and partition; the total is a scalar subquery.
+    key and partition; the total is summed from the same counts (a scalar
+    subquery whose shuffle is reused), so the rows are read once.
     """
     counts = valid.groupBy("address_key").agg(F.count(F.lit(1)).alias("_n"))
-    total = valid.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(min_share)).select(
         "address_key", F.col("_n").cast("double").alias("approx_n_rows")
     )
