@@ -21,7 +21,11 @@ def run_live_geocoding(raw: DataFrame, rules: CleaningRules, target: str, run_di
     restarted run with the same ``run_dir`` sends no request again.  Replies
     that still failed after the retries are stored as status ``error`` and
     the address is looked up again by the next run.
+
+    Speculative execution would send some requests twice, so it must be off.
     """
+    if raw.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+        raise ValueError("turn off spark.speculation for live lookups: duplicate task attempts repeat requests")
 
     def lookup(reqs: DataFrame) -> DataFrame:
         return geocoding.geocode_live(reqs, provider_factory, partitions, max_qps, max_attempts, backoff_s)
