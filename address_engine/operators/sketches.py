@@ -1,0 +1,64 @@
+"""A one-pass, mergeable summary of the most frequent keys.
+
+Each partition counts its keys (vectorised, in an Arrow batch stream) and
+keeps only its ``k`` most frequent ones, together with its row count and its
+residual: the count of its ``(k+1)``-th key.  A key left out of a partition's
+summary occurs there at most ``residual`` times, and the residuals of all
+partitions sum to at most ``N / (k + 1)`` for ``N`` rows.  Summing the kept
+counts per key therefore gives a lower bound ``L`` on the true count ``c``
+with ``c - L <= N / (k + 1)``.  The data is read once, and at most ``k + 1``
+rows per partition are shuffled, however many distinct keys there are.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def partition_summaries(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Per partition: its ``k`` most frequent keys with counts, and one total row."""
+    schema = T.StructType([
+        T.StructField(key, T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("is_total", T.BooleanType()),
+        T.StructField("residual", T.LongType()),
+    ])
+
+    def summarize(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        counts, rows = None, 0
+        for pdf in batches:
+            vc = pdf[key].value_counts()
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+            rows += len(pdf)
+        if counts is None or rows == 0:
+            return
+        top = counts.nlargest(k + 1)
+        residual = int(top.iloc[k]) if len(top) > k else 0
+        top = top.iloc[:k]
+        yield pd.DataFrame({key: list(top.index), "n": top.astype("int64").values,
+                            "is_total": False, "residual": 0})
+        yield pd.DataFrame({key: [None], "n": [rows], "is_total": [True], "residual": [residual]})
+
+    return df.select(key).mapInPandas(summarize, schema)
+
+
+def frequent_keys(df: DataFrame, key: str, min_share: float, max_error_share: float) -> DataFrame:
+    """Keys whose lower-bound count reaches ``min_share`` of the rows, with that count.
+
+    The count of each output key is at most ``max_error_share * N`` below its
+    true count, and every key whose true share is at least
+    ``min_share + max_error_share`` is in the output.
+    """
+    k = math.ceil(1.0 / max_error_share)
+    s = partition_summaries(df, key, k)
+    items = s.filter(~F.col("is_total")).groupBy(key).agg(F.sum("n").alias("lower"))
+    total = s.filter(F.col("is_total")).agg(F.sum("n")).scalar()
+    return items.filter(F.col("lower") >= total * F.lit(min_share)).select(
+        key, F.col("lower").cast("double").alias("approx_n_rows"))
