@@ -129,6 +129,12 @@ def start_geocoding(rows: DataFrame, rules: CleaningRules, responses: DataFrame,
 
 
 def read_appended(spark: SparkSession, runs_dir: str) -> DataFrame:
-    """All rows appended by the batches of a streaming geocoding query."""
-    staged = spark.read.parquet(posixpath.join(runs_dir, "batch=*", "staged"))
-    return staged.select(*[c for c in schemas.RESULT_COLUMNS if c != "geocoded_at"])
+    """All rows appended by the batches of a streaming geocoding query (none before the first)."""
+    from pyspark.errors import AnalysisException
+
+    cols = [c for c in schemas.RESULT_COLUMNS if c != "geocoded_at"]
+    try:
+        staged = spark.read.schema(schemas.GEOCODED_ADDRESSES).parquet(posixpath.join(runs_dir, "batch=*", "staged"))
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.GEOCODED_ADDRESSES).select(*cols)
+    return staged.select(*cols)

@@ -2,9 +2,6 @@
 
 import json
 
-import pytest
-from pyspark.sql import functions as F
-
 from address_engine.functions import replies as rx
 from address_engine.operators import cleaning, dedup, geocoding, matching
 from address_engine.sources.tables import CleaningRules

@@ -14,6 +14,7 @@ CASES = [
     (results.city_coordinate_outliers, results.CITY_COORDINATE_OUTLIERS_SQL),
     (results.nearby_places, results.NEARBY_PLACES_SQL),
     (results.deliveries_per_place, results.DELIVERIES_PER_PLACE_SQL),
+    (results.orphan_results, results.ORPHAN_RESULTS_SQL),
 ]
 
 
