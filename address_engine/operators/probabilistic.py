@@ -96,8 +96,9 @@ def score(vectors: DataFrame) -> DataFrame:
     """Add ``match_weight`` (log2 Bayes factor) and ``match_probability`` to comparison vectors."""
     spark = vectors.sparkSession
     counts = vectors.groupBy(*PATTERN_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    rows = counts.collect()
-    if len(rows) > math.prod(LEVELS.values()):
+    bound = math.prod(LEVELS.values())
+    rows = counts.limit(bound + 1).collect()
+    if len(rows) > bound:
         raise AssertionError("more comparison patterns than levels allow")
     patterns = [(tuple(r[c] for c in PATTERN_COLUMNS), r["n"]) for r in rows]
     lam, m, u = fit_em(patterns)
