@@ -104,7 +104,7 @@ def best_candidate(status: Column, candidates: Column, precisions=DEFAULT_PRECIS
     Returns a struct ``(pos, outcome, formatted_address, lat, lon, precision)``.
     Works on the array within one row, so choosing needs no shuffle.
     """
-    judged = F.transform(
+    rated = F.transform(
         candidates,
         lambda c, i: F.struct(
             i.alias("pos"),
@@ -124,5 +124,5 @@ def best_candidate(status: Column, candidates: Column, precisions=DEFAULT_PRECIS
         none["lon"].alias("lon"),
         none["precision"].alias("precision"),
     )
-    accepted = F.filter(judged, lambda j: j["outcome"] == "accepted")
-    return F.coalesce(F.get(accepted, 0), F.get(judged, 0), fallback)
+    accepted = F.filter(rated, lambda j: j["outcome"] == "accepted")
+    return F.coalesce(F.get(accepted, 0), F.get(rated, 0), fallback)

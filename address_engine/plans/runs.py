@@ -48,7 +48,7 @@ def geocode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_on_tables(spark, tables_dir, "geocode_run").appended
 
 
-GEOCODE_RUN_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """
+GEOCODE_RUN_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
 SELECT address_key, street, city, postal_code, country, formatted_address, lat, lon FROM appended
 """
 
@@ -58,7 +58,7 @@ def geocode_run_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_on_tables(spark, tables_dir, "geocode_run_stage_counts").stage_counts
 
 
-GEOCODE_RUN_STAGE_COUNTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """
+GEOCODE_RUN_STAGE_COUNTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
 SELECT 'raw_rows' AS stage, (SELECT count(*) FROM cleaned) AS n_rows
 UNION ALL SELECT 'existing_results', (SELECT count(*) FROM geocoded_addresses)
 UNION ALL SELECT 'valid_rows', (SELECT count(*) FROM valid)
@@ -82,7 +82,7 @@ def append_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.distinct_results(read_results(spark, run.target)).select(*RESULT_FIELDS)
 
 
-APPEND_RESULTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """
+APPEND_RESULTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
 SELECT address_key, arg_min(street, geocoded_at) AS street, arg_min(city, geocoded_at) AS city,
        arg_min_null(postal_code, geocoded_at) AS postal_code, arg_min_null(country, geocoded_at) AS country,
        arg_min(formatted_address, geocoded_at) AS formatted_address, arg_min(lat, geocoded_at) AS lat,
@@ -122,7 +122,7 @@ def incremental_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental_geocoding(t.raw(), t, target, run_dir, state).appended
 
 
-INCREMENTAL_GEOCODE_SQL = (sql.CLEANED_ROWS + sql.REPLIES + sql.judged()).replace(
+INCREMENTAL_GEOCODE_SQL = (sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes()).replace(
     "FROM raw_addresses", "FROM raw_addresses WHERE loaded_at > TIMESTAMPTZ '2024-04-01 00:00:00+00'"
 ) + """
 SELECT address_key, street, city, postal_code, country, formatted_address, lat, lon FROM appended
@@ -140,7 +140,7 @@ def match_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("match_rate", F.col("n_geocoded") / F.col("n_addresses"))
 
 
-MATCH_RATE_BY_CITY_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """
+MATCH_RATE_BY_CITY_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
 SELECT city, country, count(*) AS n_addresses,
        count(*) FILTER (WHERE address_key IN (SELECT address_key FROM geocoded_addresses)
                            OR address_key IN (SELECT address_key FROM appended)) AS n_geocoded,
@@ -165,7 +165,7 @@ def unmatched_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.unionByName(with_reason.select("source_id", "loaded_at", "address_key", "reason"))
 
 
-UNMATCHED_SOURCE_ROWS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.judged() + """
+UNMATCHED_SOURCE_ROWS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
 SELECT source_id, loaded_at, NULL AS address_key, reject_reason AS reason FROM cleaned
 WHERE reject_reason IS NOT NULL
 UNION ALL

@@ -110,11 +110,11 @@ decoded AS (
 """
 
 
-def judged(precisions: tuple[str, ...] = ("exact",)) -> str:
+def outcomes(precisions: tuple[str, ...] = ("exact",)) -> str:
     """Outcome per decoded row and the chosen row per address, appended after REPLIES."""
     plist = ", ".join("'%s'" % p for p in precisions)
     return rf""",
-judged AS (
+rated AS (
   SELECT *,
          CASE WHEN status IS NULL THEN 'malformed'
               WHEN status = 'error' THEN 'error'
@@ -134,7 +134,7 @@ chosen AS (
   FROM (
     SELECT *, row_number() OVER (PARTITION BY address_key
                                  ORDER BY CASE WHEN outcome = 'accepted' THEN 0 ELSE 1 END, pos NULLS FIRST) AS rn
-    FROM judged
+    FROM rated
   ) WHERE rn = 1
 ),
 appended AS (
