@@ -38,6 +38,17 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def replies_for(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The current reply of each request text that is requested.
+
+    The reply log is first reduced to the requested texts (a semi join), then
+    aggregated; both steps partition the log by ``query``, so the log is
+    shuffled once and only the requested part is aggregated.
+    """
+    wanted = responses.join(requests.select("query"), "query", "left_semi")
+    return latest_responses(wanted)
+
+
 def geocode_recorded(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Look every request up in ``replies`` (unique on ``query``).
 
