@@ -70,21 +70,40 @@ FROM raw_addresses GROUP BY source_id
 """
 
 
+# Share of source rows cleaned to find hot keys for salting.
+HOT_KEY_SAMPLE = 0.01
+
+
+def sampled_hot_keys(raw: DataFrame, rules) -> DataFrame:
+    """Hot address keys estimated from a seeded sample of the source rows.
+
+    Which keys are salted decides only how evenly a join spreads, never its
+    result, so an estimate is enough; sampling before cleaning keeps the
+    regular expressions off all but a small share of the rows.
+    """
+    from address_engine.operators.joins import hot_keys
+
+    return hot_keys(clean_ops.keyed_rows(raw.sample(fraction=HOT_KEY_SAMPLE, seed=17), rules), "address_key")
+
+
 def coordinates_by_key(results: DataFrame) -> DataFrame:
     """Place of each stored key (its earliest row; duplicates are identical)."""
     return dedup.distinct_results(results).select("address_key", "formatted_address", "lat", "lon")
 
 
-def attach(rows: DataFrame, results: DataFrame) -> DataFrame:
+def attach(rows: DataFrame, results: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Put stored coordinates on keyed rows, keeping every row exactly once."""
-    return lookup_join(rows, coordinates_by_key(results), "address_key")
+    return lookup_join(rows, coordinates_by_key(results), "address_key", hot=hot)
 
 
 def attach_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every source row with the coordinates of its address, when stored."""
     t = Tables(spark, tables_dir)
-    rows = clean_ops.keyed_rows(t.raw(), t.rules()).select("source_id", "loaded_at", "address_key")
-    return attach(rows, t.results()).select("source_id", "loaded_at", "address_key", "formatted_address", "lat", "lon")
+    rules = t.rules()
+    rows = clean_ops.keyed_rows(t.raw(), rules).select("source_id", "loaded_at", "address_key")
+    hot = sampled_hot_keys(t.raw(), rules)
+    return attach(rows, t.results(), hot).select(
+        "source_id", "loaded_at", "address_key", "formatted_address", "lat", "lon")
 
 
 _COORDS = """,
@@ -110,9 +129,14 @@ FROM keyed k LEFT JOIN coords c USING (address_key)
 def current_stop_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stop's current address version with its stored coordinates."""
     t = Tables(spark, tables_dir)
+    rules = t.rules()
     latest = source_rows.latest_versions(t.raw())
-    rows = clean_ops.keyed_rows(latest, t.rules()).select("source_id", "loaded_at", "address_key")
-    return attach(rows, t.results()).select("source_id", "loaded_at", "address_key", "formatted_address", "lat", "lon")
+    rows = clean_ops.keyed_rows(latest, rules).select("source_id", "loaded_at", "address_key")
+    # Hot addresses of the stops are those of the source rows; sampling the raw
+    # rows avoids computing the latest versions twice.
+    hot = sampled_hot_keys(t.raw(), rules)
+    return attach(rows, t.results(), hot).select(
+        "source_id", "loaded_at", "address_key", "formatted_address", "lat", "lon")
 
 
 CURRENT_STOP_LOCATIONS_SQL = (sql.CLEANED_ROWS_NO_RESULTS + _COORDS).replace(
