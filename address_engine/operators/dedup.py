@@ -35,7 +35,9 @@ def exclude_existing(df: DataFrame, results: DataFrame) -> DataFrame:
 def distinct_results(results: DataFrame) -> DataFrame:
     """One stored row per key: the earliest ``geocoded_at`` of its duplicates."""
     cols = [c for c in results.columns if c not in ("address_key", "geocoded_at")]
-    earliest = F.min_by(F.struct(*cols), "geocoded_at")
+    # A row without a time stamp sorts last instead of being skipped.
+    order = F.struct(F.col("geocoded_at").isNull(), F.col("geocoded_at"))
+    earliest = F.min_by(F.struct(*cols), order)
     return results.groupBy("address_key").agg(
         earliest.alias("_row"), F.min("geocoded_at").alias("geocoded_at")
     ).select("address_key", *[F.col(f"_row.{c}").alias(c) for c in cols], "geocoded_at")

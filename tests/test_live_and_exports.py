@@ -124,3 +124,19 @@ def test_export_replaces_previous_and_keeps_null_country(spark, odd_dir, tmp_pat
     assert any(d.startswith("country=") for d in os.listdir(path))
     assert out.filter(F.col("country").isNull()).count() == \
         res.groupBy("address_key").agg(F.min_by("country", "geocoded_at").alias("c")).filter("c IS NULL").count()
+
+
+def test_export_keeps_partition_values_with_separators(spark, tmp_path):
+    from address_engine import schemas
+    from address_engine.plans.results import export_by_country
+
+    # Made-up stored rows whose countries need escaping in folder names.
+    import datetime as dt
+
+    at = dt.datetime(2023, 5, 1, 12, 0, 0)
+    rows = [(f"k{i}", "1 a st", "c", None, country, "x", 1.0, 2.0, at)
+            for i, country in enumerate(["a/b", "côte d ivoire", "x-y", None, "na", "100"])]
+    rows.append(("k9", "2 b st", "c", None, "de", "y", 3.0, 4.0, None))
+    df = spark.createDataFrame(rows, schemas.GEOCODED_ADDRESSES)
+    out = export_by_country(df, str(tmp_path / "export"))
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, df.collect()))
