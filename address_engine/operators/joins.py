@@ -60,9 +60,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, share: float = HOT
     already know the row count per key, passes ``hot``.
     """
     keys = hot_list(hot if hot is not None else hot_keys(rows, key, share), share)
-    if not keys:
-        return rows.join(lookup, key, "left")
-    is_hot = F.col(key).isin(keys)
+    # A NULL key matches nothing, so its rows may go anywhere: they are always spread.
+    is_hot = F.col(key).isNull() | F.col(key).isin(keys) if keys else F.col(key).isNull()
     salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))).otherwise(F.lit(0))
     salted_rows = rows.withColumn("_salt", salt.cast("int"))
     spread = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))

@@ -9,21 +9,14 @@ apart, then with ``h = l // 2`` they share either their first ``h`` or their
 last ``l - h`` code points.  Each street therefore emits, for each partner
 length class ``(l, L)`` it can be in, its prefix and its suffix of those
 lengths.  The edit distance itself is then computed exactly, with a bound.
-
-``connected_components`` labels each node of an edge list with the smallest
-node of its component, by iterated minimum-label propagation with pointer
-jumping; each round is a pair of joins and partial aggregates, and labels
-are saved every round to cut lineage.
 """
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.operators.joins import hot_keys, hot_keys_from_counts, lookup_join
+from address_engine.operators.joins import lookup_join
 
 
 def street_blocks(addresses: DataFrame) -> DataFrame:
@@ -60,62 +53,22 @@ def near_duplicates(addresses: DataFrame, max_distance: int = 1) -> DataFrame:
     pairs = x.join(y, [F.col(f"x.{c}") == F.col(f"y.{c}") for c in block], "inner").select(
         *[F.col(f"x.{c}").alias(f"a_{c}") for c in cols if c != "city"],
         *[F.col(f"y.{c}").alias(f"b_{c}") for c in cols if c != "city"],
-    ).filter(F.col("a_address_key") < F.col("b_address_key"))
+    )
 
     def compatible(c):
         return F.col(f"a_{c}").isNull() | F.col(f"b_{c}").isNull() | (F.col(f"a_{c}") == F.col(f"b_{c}"))
 
-    dist = F.levenshtein("a_street", "b_street", max_distance)
-    out = pairs.filter(compatible("postal_code") & compatible("country")).select(
+    # Inside the condition, the distance is computed once per pair and never for an
+    # address with itself; as a separate filter the optimizer would test it first.
+    dist = F.when((F.col("a_address_key") < F.col("b_address_key")) & compatible("postal_code") & compatible("country"),
+                  F.levenshtein("a_street", "b_street", max_distance))
+    out = pairs.select(
         F.col("a_address_key").alias("key_a"), F.col("b_address_key").alias("key_b"), dist.alias("street_distance")
     )
     return out.filter(F.col("street_distance") >= 0).dropDuplicates(["key_a", "key_b"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 100) -> DataFrame:
-    """``(node, label)`` where label is the smallest node of the node's component.
-
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.  Each
-    round takes the smallest label among a node's neighbours, then lets every
-    node adopt the label of its label (pointer jumping), which shortens long
-    chains geometrically.  Labels are saved under ``work_dir`` every round;
-    the loop stops when no label changes.  Joins on a node or label that many
-    rows share (a hub) are salted.
-    """
-    spark = nodes.sparkSession
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct()
-    und.write.mode("overwrite").parquet(posixpath.join(work_dir, "edges"))
-    und = spark.read.parquet(posixpath.join(work_dir, "edges")).withColumnRenamed("dst", "node")
-    hot_nodes = und.groupBy("node").agg(F.count(F.lit(1)).alias("_n"))
-    hot_nodes = hot_keys_from_counts(hot_nodes, "node", "_n")
-    start = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    start.write.mode("overwrite").parquet(posixpath.join(work_dir, "labels-start"))
-    labels = spark.read.parquet(posixpath.join(work_dir, "labels-start"))
-    for r in range(max_rounds):
-        nb = lookup_join(und, labels, "node", hot=hot_nodes).groupBy("src").agg(
-            F.min("label").alias("_nl")
-        ).withColumnRenamed("src", "node")
-        step = labels.join(nb, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce("_nl", F.col("label"))).alias("label")
-        )
-        hop = step.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
-        hot_labels = hot_keys(labels, "label")
-        jumped = lookup_join(step, hop, "label", hot=hot_labels).select(
-            "node", F.least(F.col("label"), F.coalesce("_ll", F.col("label"))).alias("label")
-        )
-        path = posixpath.join(work_dir, f"labels-{r:04d}")
-        jumped.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("labels did not converge in %d rounds" % max_rounds)
-
-
 def clusters(labels: DataFrame) -> DataFrame:
     """Add the component size to ``(node, label)`` labels."""
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("node", "label", "cluster_size")
+    return lookup_join(labels, sizes, "label").select("node", "label", "cluster_size")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from address_engine.operators import linkage
+from address_engine.operators.components import connected_components
+from address_engine.operators.joins import lookup_join
 from address_engine.plans import sql
 from address_engine.plans.cleaning import distinct_addresses
 from address_engine.plans.common import new_work_dir, save
@@ -64,10 +66,12 @@ def alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         results.select(F.col("address_key").alias("node")))
     near = linkage.near_duplicates(distinct, 1).select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
     # Keys sharing a place are linked to the place's smallest key: a star, not all pairs.
-    place = ["formatted_address", "lat", "lon"]
-    smallest = results.groupBy(*place).agg(F.min("address_key").alias("dst"))
-    star = results.select(F.col("address_key").alias("src"), *place).join(smallest, place, "inner").select("src", "dst")
-    labels = linkage.connected_components(nodes, near.unionByName(star), posixpath.join(work, "components"))
+    place = F.struct("formatted_address", "lat", "lon")
+    known = F.col("formatted_address").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    placed = results.filter(known).select(F.col("address_key").alias("src"), F.sha2(F.to_json(place), 256).alias("place"))
+    smallest = placed.groupBy("place").agg(F.min("src").alias("dst"))
+    star = lookup_join(placed, smallest, "place").select("src", "dst")
+    labels = connected_components(nodes, near.unionByName(star), posixpath.join(work, "components"))
     return linkage.clusters(labels).select(
         F.col("node").alias("address_key"), F.col("label").alias("cluster_id"), "cluster_size"
     )

@@ -1,6 +1,10 @@
+import hashlib
+
 import pytest
 
 from address_engine.operators import linkage
+from address_engine.operators.components import connected_components
+from address_engine.operators.joins import lookup_join
 from address_engine.plans import linkage as jobs
 from tests.oracle import assert_same, duck
 
@@ -41,13 +45,24 @@ def test_blocking_finds_every_one_edit_pair(spark):
 
 
 def test_components_on_a_long_chain(spark, tmp_path):
-    n = 40
-    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(n)] + [("lonely",)], "node string")
-    edges = spark.createDataFrame([(f"n{i + 1:03d}", f"n{i:03d}") for i in range(n - 1)], "src string, dst string")
-    labels = linkage.clusters(linkage.connected_components(nodes, edges, str(tmp_path)))
+    # Hashed names put the chain in no helpful order.
+    n = 1500
+    name = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(n)]
+    nodes = spark.createDataFrame([(x,) for x in name] + [("lonely",)], "node string")
+    edges = spark.createDataFrame([(name[i + 1], name[i]) for i in range(n - 1)], "src string, dst string")
+    labels = linkage.clusters(connected_components(nodes, edges, str(tmp_path / "work")))
     got = {r.node: (r.label, r.cluster_size) for r in labels.collect()}
-    assert got["lonely"] == ("lonely", 1)
-    assert all(got[f"n{i:03d}"] == ("n000", n) for i in range(n))
+    assert got.pop("lonely") == ("lonely", 1)
+    assert len(got) == n and set(got.values()) == {(min(name), n)}
+
+
+def test_lookup_join_spreads_null_and_hot_keys(spark):
+    rows = spark.range(40_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 4 = 1 THEN 'hub' ELSE 'k' || id END AS key")
+    lookup = spark.createDataFrame([("hub", 1), ("k3", 2)], "key string, v int")
+    joined = lookup_join(rows, lookup.repartition(2), "key")
+    assert joined.count() == 40_000
+    got = {r[0]: r[1] for r in joined.groupBy("v").count().collect()}
+    assert got == {None: 29_999, 1: 10_000, 2: 1}
 
 
 def test_em_recovers_generating_parameters():
