@@ -1,8 +1,10 @@
 """Toxic spans by a linear-chain conditional random field.
 
 Labels name toxic documents, not words, so the training labels of words are
-derived first: a word is a suspect if its different contexts lie in toxic
-documents far more often than chance allows.  Counting contexts rather than documents keeps copies of one
+derived first.  A stem (the first four or more letters of a word, or a whole
+shorter word) is a suspect if its different contexts lie in toxic documents
+far more often than chance allows; stems also catch endings that no labelled
+document has.  Counting contexts rather than documents keeps copies of one
 toxic document from marking all its words.  Suspects in toxic documents are
 labelled toxic, all other words clean, and the field is trained on these
 labelled word sequences.
@@ -34,6 +36,9 @@ from address_engine.llm.text import saved, terms, work_path
 # Log-likelihood ratio above which a word's tie to toxic documents is no chance,
 # even among hundreds of thousands of words.
 MIN_EVIDENCE = 15.0
+# A suspect has more than this many contexts in toxic documents for each in clean ones.
+MIN_RATIO = 20
+SHORTEST, LONGEST = 4, 8  # letters of a stem
 MAX_LEXICON = 10_000
 SEQUENCE = 64
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -42,18 +47,43 @@ _TERMS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97
 
 
 def suspects(sample: DataFrame) -> DataFrame:
-    """``(word, toxic, clean)``: different contexts of suspect words by class of ``sample (t, y)``."""
+    """``(stem, toxic, clean)``: different contexts of suspect stems by class of ``sample (t, y)``."""
     near = F.transform(F.col("w"), lambda w, k: F.struct(
         w.alias("word"), F.xxhash64(F.get("w", k - 1), F.get("w", k + 1)).alias("context")))
     each = sample.select("y", terms(F.col("t")).alias("w")).select("y", F.explode(near).alias("n")).select("y", "n.*")
     contexts = each.groupBy("word", "context").agg(F.max("y").alias("y"))
-    counts = contexts.groupBy("word").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean"))
-    base = sample.agg(F.avg(F.when(F.col("y") == 1, F.length("t")).otherwise(0)) / F.avg(F.length("t"))).first()[0]
+    words = contexts.groupBy("word").agg(F.sum("y").alias("toxic"), F.sum(1 - F.col("y")).alias("clean"))
+    lengths = F.sequence(F.least(F.length("word"), F.lit(SHORTEST)), F.least(F.length("word"), F.lit(LONGEST)))
+    stems = words.select("toxic", "clean", F.explode(F.transform(lengths, lambda n: F.left("word", n))).alias("stem"))
+    counts = stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    base = sample.agg(F.sum(F.when(F.col("y") == 1, F.length("t")).otherwise(0)) / F.sum(F.length("t"))).first()[0]
     if not base or base >= 1:
         return counts.limit(0)
     n, toxic, clean = F.col("toxic") + F.col("clean"), F.col("toxic"), F.col("clean")
     evidence = toxic * F.log(toxic / (n * base)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - base)))).otherwise(0)
-    return counts.filter((toxic > 3 * clean) & (toxic > n * base) & (evidence >= MIN_EVIDENCE))
+    return counts.filter((toxic > MIN_RATIO * clean) & (toxic > n * base) & (evidence >= MIN_EVIDENCE))
+
+
+class Lexicon(dict):
+    """Numbers of UTF-8 words by the stem they begin with, 0 for none; looked-up words are kept."""
+
+    def __init__(self, stems: dict[str, int]):
+        super().__init__()
+        self.stems = {w.encode(): k for w, k in stems.items()}
+        self.whole = {w.encode() for w in stems if len(w) < SHORTEST}
+        self.lengths = sorted({len(w) for w in self.stems})
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        found = next((self.stems[word[:n]] for n in self.lengths if word[:n] in self.stems
+                      and (word[:n] not in self.whole or len(word) == n)), 0)
+        self[word] = found
+        return found
+
+    def numbers(self, text: bytes | None) -> np.ndarray:
+        words = (text or b"").translate(_TERMS).split()
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
 @dataclass(frozen=True)
@@ -98,7 +128,7 @@ class Field:
         return out[::-1]
 
 
-def train(x: np.ndarray, y: np.ndarray, n_words: int, steps: int = 100, rate: float = 0.3, ridge: float = 1e-4) -> Field:
+def train(x: np.ndarray, y: np.ndarray, n_words: int, steps: int = 60, rate: float = 0.5, ridge: float = 1e-4) -> Field:
     """Fit the field to sequences ``x`` of word numbers (-1: past the end) with labels ``y``."""
     x, y = x.T, y.T  # one row per position
     length, n = x.shape
@@ -129,28 +159,33 @@ def train(x: np.ndarray, y: np.ndarray, n_words: int, steps: int = 100, rate: fl
     return Field(start, pair, word)
 
 
-def fit(sample: DataFrame, max_sequences: int = 4_000) -> tuple[dict[str, int], Field]:
-    """Lexicon (word to number, from 1) and field, learned from ``sample (t, y)``."""
-    found = suspects(sample).orderBy(F.desc("toxic"), "word").limit(MAX_LEXICON).select("word").collect()
-    lexicon = {r.word: k for k, r in enumerate(found, 1)}
-    if not lexicon:
-        return lexicon, Field(np.zeros(2), np.zeros((2, 2)), np.array([-10.0]))
+def fit(sample: DataFrame, max_sequences: int = 2_000) -> tuple[dict[str, int], Field]:
+    """Lexicon (stem to number, from 1) and field, learned from ``sample (t, y)``."""
+    found = suspects(sample).orderBy(F.desc("toxic"), "stem").limit(MAX_LEXICON).select("stem").collect()
+    kept: set[str] = set()
+    for stem in sorted((r.stem for r in found), key=lambda w: (len(w), w)):
+        if not any(stem[:n] in kept for n in range(SHORTEST, len(stem))):
+            kept.add(stem)
+    stems = {w: k for k, w in enumerate(sorted(kept), 1)}
+    if not stems:
+        return stems, Field(np.zeros(2), np.zeros((2, 2)), np.array([-10.0]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(stems)
         for b in batches:
             xs, ys = [], []
             for t, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                ids = [lexicon.get(w, 0) for w in _WORD.findall((t or "").translate(_LOWER))]
+                ids = lexicon.numbers(t)
                 for k in range(0, len(ids), SEQUENCE):
                     part = ids[k: k + SEQUENCE]
-                    xs.append(part + [-1] * (SEQUENCE - len(part))), ys.append(y)
-            yield pa.RecordBatch.from_arrays([pa.array(xs, pa.list_(pa.int32())), pa.array(ys, pa.int32())], ["x", "y"])
+                    xs.append(np.pad(part, (0, SEQUENCE - len(part)), constant_values=-1)), ys.append(y)
+            yield pa.RecordBatch.from_arrays([pa.array(xs, pa.list_(pa.int64())), pa.array(ys, pa.int32())], ["x", "y"])
 
-    parts = sample.select("t", "y").mapInArrow(run, "x array<int>, y int")
+    parts = sample.select(F.col("t").cast("binary"), "y").mapInArrow(run, "x array<long>, y int")
     rows = parts.orderBy(F.forall("x", lambda v: v <= 0), F.xxhash64("x")).limit(max_sequences // 2).unionByName(
         parts.orderBy(F.xxhash64("x")).limit(max_sequences // 2)).toPandas()
     x = np.stack(rows["x"]).astype(np.int64)
-    return lexicon, train(x, (x > 0) * rows["y"].to_numpy()[:, None], len(lexicon) + 1)
+    return stems, train(x, (x > 0) * rows["y"].to_numpy()[:, None], len(stems) + 1)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id_col: str = "doc_id",
@@ -163,16 +198,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
     work = work_path(docs, "toxicity")
     chosen = saved(bounded_labels(labels, label, usable, max_labelled, id_col), work, "labels")
     texts = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t")).join(F.broadcast(chosen), "i")
-    lexicon, field = fit(saved(texts.select("t", "y"), work, "sample"))
-    known = {w.encode(): k for w, k in lexicon.items()}
+    stems, field = fit(saved(texts.select("t", "y"), work, "sample"))
     clean = field.marginals([0], [0], 1)[0]
 
-    def judge(raw: bytes | None) -> tuple[float, list[dict]]:
-        words = (raw or b"").translate(_TERMS).split()
-        if known.keys().isdisjoint(words):
+    def judge(raw: bytes | None, lexicon: Lexicon) -> tuple[float, list[dict]]:
+        numbers = lexicon.numbers(raw)
+        places = np.flatnonzero(numbers).tolist()
+        if not places:
             return clean, []
-        places = [k for k, w in enumerate(words) if w in known]
-        p = field.marginals(places, [known[words[k]] for k in places], len(words))
+        p = field.marginals(places, numbers[places].tolist(), len(numbers))
         toxic, spans, last = {k for k, q in zip(places, p) if q > 0.5}, [], None
         if toxic:
             for k, m in enumerate(_WORD.finditer(raw.decode("utf-8", "replace").translate(_LOWER))):
@@ -187,8 +221,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(stems)
         for b in batches:
-            out = [judge(t.as_py()) for t in b.column(1)]
+            out = [judge(t.as_py(), lexicon) for t in b.column(1)]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([s for s, _ in out], pa.float64()),
                                               pa.array([s for _, s in out], kind)], [id_col, "score", "spans"])
 
