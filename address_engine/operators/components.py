@@ -1,15 +1,16 @@
 """Connected components by randomised contraction.
 
-Every round gives each node the neighbour (or itself) with the smallest
-random rank as its representative, replaces the ends of all edges by their
-representatives and drops the edges that became loops.  The expected number
-of remaining nodes falls by a constant factor a round whatever the shape of
-the graph, so a chain of ``n`` nodes needs about ``log n`` rounds, and the
-loop ends when no edge is left.  The rounds' small mappings are then composed
-from the last one back to the first.
+Every node has a random rank, a hash of its value.  A round gives each node
+the neighbour (or itself) with the smallest rank as its representative,
+replaces the ends of all edges by their representatives and drops the edges
+that became loops.  A chain of ``n`` nodes needs about ``log n`` rounds and a
+star two, and since one end of every edge changes, the loop ends when no edge
+is left.  The rounds' small mappings are then composed from the last one back
+to the first.
 
 Each round's edges and mapping are saved under ``work_dir``, which cuts the
-lineage.  Joins on a node that many edges share are salted.
+lineage.  A node that many edges share skews only one side of a join, which
+adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ import posixpath
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.operators.joins import lookup_join
-
 
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
@@ -42,7 +41,7 @@ def contract(edges: DataFrame, work_dir: str) -> DataFrame:
         r = len(maps)
 
         def ranked(c):
-            return F.struct(F.xxhash64(F.lit(r), c).alias("rank"), F.col(c).alias("node"))
+            return F.struct(F.xxhash64(c).alias("rank"), F.col(c).alias("node"))
 
         both = live.select("src", "dst").unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         best = both.groupBy("src").agg(F.min(ranked("dst")).alias("_b"))
@@ -50,13 +49,13 @@ def contract(edges: DataFrame, work_dir: str) -> DataFrame:
                      posixpath.join(work_dir, f"map-{r}"))
         maps.append(reps)
         for end in ("src", "dst"):
-            live = lookup_join(live, reps.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+            live = live.join(reps.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
         live = _save(live.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct(),
                      posixpath.join(work_dir, f"edges-{r + 1}"))
     out = maps.pop()
     while maps:
         later = out.select(F.col("node").alias("root"), F.col("root").alias("_last"))
-        out = lookup_join(maps.pop(), later, "root").select("node", F.coalesce("_last", "root").alias("root"))
+        out = maps.pop().join(later, "root", "left").select("node", F.coalesce("_last", "root").alias("root"))
     return _save(out, posixpath.join(work_dir, "roots"))
 
 
@@ -64,7 +63,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, work_dir: str) -> D
     """``(node, label)`` for each distinct ``node``; label is its component's smallest node."""
     roots = contract(edges, work_dir)
     smallest = roots.groupBy("root").agg(F.min("node").alias("label"))
-    labels = lookup_join(roots, smallest, "root").select("node", "label")
+    labels = roots.join(smallest, "root").select("node", "label")
     # A component's own root is among its nodes, so the smallest node is already known.
     return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce("label", "node").alias("label"))
