@@ -32,10 +32,11 @@ from pyspark.sql import functions as F
 from address_engine.llm.text import saved, work_path
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-MAX_PIECE = 12  # bytes; longer pieces are left out of the vocabulary
+MAX_PIECE = 8  # bytes, one machine word; longer pieces are left out of the vocabulary
 MAX_WORD = 48  # bytes; a longer word is scored in parts
 _SCALE = 200.0  # per byte, keeps products of probabilities in range
 _CACHE = 200_000
+_CHUNK = 40_000  # words times languages handled at once
 
 # Everything but letters separates words; A-Z becomes lower case.
 _LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -60,53 +61,74 @@ def words_of(text: bytes) -> list[bytes]:
     return out
 
 
-class Pieces:
-    """The places of vocabulary pieces in a batch of words, as flat arrays."""
-
-    def __init__(self, words: list[bytes], index: dict[bytes, int]):
-        self.n, self.length = len(words), np.array([len(w) for w in words], dtype=np.int64)
-        word, start, end, piece = [], [], [], []
-        for k, w in enumerate(words):
-            n = len(w)
-            for a in range(n):
-                for b in range(a + 1, min(n, a + MAX_PIECE) + 1):
-                    p = index.get(w[a:b])
-                    if p is not None:
-                        word.append(k), start.append(a), end.append(b), piece.append(p)
-        self.word, self.start, self.end, self.piece = (np.array(x, dtype=np.int64) for x in (word, start, end, piece))
-
-    def forward(self, p: np.ndarray) -> np.ndarray:
-        """``[word, position]``: scaled probability of all segmentations up to a position."""
-        value = p[self.piece] * _SCALE ** (self.end - self.start)
-        alpha = np.zeros((self.n, MAX_WORD + 1))
-        alpha[:, 0] = 1
-        order = np.argsort(self.end, kind="stable")
-        bounds = np.searchsorted(self.end[order], np.arange(1, MAX_WORD + 2))
-        for t, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
-            e = order[a:b]
-            if len(e):
-                alpha[:, t] = np.bincount(self.word[e], alpha[self.word[e], self.start[e]] * value[e], self.n)
-        return alpha
-
-    def log_probability(self, p: np.ndarray) -> np.ndarray:
-        total = self.forward(p)[np.arange(self.n), self.length]
-        return np.log(np.maximum(total, 1e-300)) - self.length * np.log(_SCALE)
-
-    def expected_counts(self, p: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """Expected uses of each piece when word ``k`` occurs ``times[k]`` times."""
-        alpha = self.forward(p)
-        value = p[self.piece] * _SCALE ** (self.end - self.start)
-        beta = np.zeros((self.n, MAX_WORD + 1))
-        beta[np.arange(self.n), self.length] = 1
-        order = np.argsort(self.start, kind="stable")
-        bounds = np.searchsorted(self.start[order], np.arange(0, MAX_WORD + 1))
-        for t in range(MAX_WORD - 1, -1, -1):
-            e = order[bounds[t]: bounds[t + 1]]
-            if len(e):
-                beta[:, t] += np.bincount(self.word[e], beta[self.word[e], self.end[e]] * value[e], self.n)
-        total = np.maximum(alpha[np.arange(self.n), self.length], 1e-300)
-        share = alpha[self.word, self.start] * value * beta[self.word, self.end] / total[self.word]
-        return np.bincount(self.piece, share * times[self.word], len(p))
+class Vocabulary:
+    """Pieces by length, each as one integer, in order for binary search."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.size, self.by_length = len(pieces), []
+        for n in range(1, MAX_PIECE + 1):
+            ids = np.array([k for k, p in enumerate(pieces) if len(p) == n], dtype=np.int64)
+            keys = np.array([int.from_bytes(pieces[k], "little") for k in ids], dtype=np.uint64)
+            order = np.argsort(keys)
+            self.by_length.append((keys[order], ids[order]))
+
+    def find(self, flat: np.ndarray) -> np.ndarray:
+        """``[length - 1, place]``: the piece of each length at each place of ``flat``, or ``size`` for none."""
+        out = np.full((MAX_PIECE, len(flat)), self.size, dtype=np.int64)
+        keys = np.zeros(len(flat), dtype=np.uint64)
+        for n, (known, ids) in enumerate(self.by_length):
+            keys[: len(flat) - n] |= flat[n:].astype(np.uint64) << np.uint64(8 * n)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+                out[n] = np.where(known[at] == keys, ids[at], self.size)
+                out[n, len(flat) - n:] = self.size
+        return out
+
+
+class Segmentations:
+    """All segmentations of a batch of words under several languages' piece probabilities.
+
+    The words stand one after the other, longest first, each followed by a zero
+    byte that no piece holds.  ``table`` is ``[piece, language]``.
+    """
+
+    def __init__(self, words: list[bytes], vocabulary: Vocabulary, table: np.ndarray):
+        self.length = np.array([len(w) for w in words], dtype=np.int64)
+        self.order = np.argsort(-self.length, kind="stable")
+        flat = np.frombuffer(b"".join(words[k] + b"\0" for k in self.order), dtype=np.uint8)
+        self.longest_first = self.length[self.order]
+        self.base = np.concatenate(([0], np.cumsum(self.longest_first + 1)[:-1])).astype(np.int64)
+        self.piece = vocabulary.find(flat)
+        scaled = np.vstack([table, np.zeros((1, table.shape[1]))])
+        self.value = [scaled[self.piece[n]] * _SCALE ** (n + 1) for n in range(MAX_PIECE)]
+        self.alpha = np.zeros((len(flat), table.shape[1]))
+        self.alpha[self.base] = 1
+        for t in range(1, int(self.length.max(initial=0)) + 1):
+            at = self.base[: np.searchsorted(-self.longest_first, -t, side="right")] + t
+            self.alpha[at] = sum(self.alpha[at - n] * self.value[n - 1][at - n] for n in range(1, min(t, MAX_PIECE) + 1))
+        self.total = np.maximum(self.alpha[self.base + self.longest_first], 1e-300)
+
+    def log_probability(self) -> np.ndarray:
+        """``[word, language]``, in the order of the words given."""
+        out = np.empty_like(self.total)
+        out[self.order] = np.log(self.total) - self.longest_first[:, None] * np.log(_SCALE)
+        return out
+
+    def expected_counts(self, times: np.ndarray, size: int) -> np.ndarray:
+        """Expected uses of each piece under the first language if word ``k`` occurs ``times[k]`` times."""
+        beta = np.zeros(len(self.alpha))
+        beta[self.base + self.longest_first] = times[self.order] / self.total[:, 0]
+        for t in range(int(self.length.max(initial=0)) - 1, -1, -1):
+            live = self.longest_first[: np.searchsorted(-self.longest_first, -t, side="left")]
+            at = self.base[: len(live)] + t
+            for n in range(1, MAX_PIECE + 1):
+                inside = at[: np.searchsorted(-live, -(t + n), side="right")]
+                beta[inside] += self.value[n - 1][inside, 0] * beta[inside + n]
+        out = np.zeros(size + 1)
+        for n in range(MAX_PIECE):
+            end = len(beta) - n - 1
+            out += np.bincount(self.piece[n, :end], self.alpha[:end, 0] * self.value[n][:end, 0] * beta[n + 1:], size + 1)
+        return out[:size]
 
 
 def count_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
@@ -130,20 +152,22 @@ def fit(counts: DataFrame, vocabulary: list[bytes], steps: int = 2) -> tuple[lis
     """Languages in order and the piece probabilities ``[language, piece]``."""
     spark = counts.sparkSession
     languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
-    index = {p: k for k, p in enumerate(vocabulary)}
+    pieces = Vocabulary(vocabulary)
     place = {lang: k for k, lang in enumerate(languages)}
     table = np.full((len(languages), len(vocabulary)), 1 / len(vocabulary))
     for _ in range(steps):
-        model = spark.sparkContext.broadcast((index, place, table))
+        model = spark.sparkContext.broadcast((pieces, place, table))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, place, table = model.value
+            pieces, place, table = model.value
             total = np.zeros_like(table)
             for b in batches:
                 langs = np.array([place[x] for x in b.column(0).to_pylist()])
-                pieces, times = Pieces(b.column(1).to_pylist(), index), b.column(2).to_numpy()
+                words, times = b.column(1).to_pylist(), b.column(2).to_numpy()
                 for k in np.unique(langs):
-                    total[k] += pieces.expected_counts(table[k], np.where(langs == k, times, 0))
+                    own = np.flatnonzero(langs == k)
+                    each = Segmentations([words[i] for i in own], pieces, table[k][:, None])
+                    total[k] += each.expected_counts(times[own], pieces.size)
             lang, piece = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(piece), pa.array(total[lang, piece])],
                                              ["lang", "piece", "n"])
@@ -166,11 +190,10 @@ def identify(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col:
     vocabulary = read_vocabulary(vocabulary_path)
     counts = saved(count_words(docs.filter(usable), lang_col, text_col), work_path(docs, "language_id"), "words")
     languages, table = fit(counts, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast((vocabulary, languages, table))
+    model = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), languages, table.T.copy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, languages, table = model.value
-        index = {p: k for k, p in enumerate(vocabulary)}
         known: dict[bytes, int] = {}
         scores = np.zeros((0, len(languages)))
         for b in batches:
@@ -182,10 +205,9 @@ def identify(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col:
                 if len(known) > _CACHE:
                     known, scores = {}, scores[:0]
                 new = list({w for words in part if words for w in words} - known.keys())
-                for k in range(0, len(new), 20_000):
-                    pieces = Pieces(new[k: k + 20_000], index)
-                    scores = np.concatenate([scores, np.stack([pieces.log_probability(p) for p in table], axis=1)]
-                                            if len(languages) else [scores])
+                step = max(1, _CHUNK // max(1, len(languages)))
+                parts = [Segmentations(new[k: k + step], vocabulary, table).log_probability() for k in range(0, len(new), step)]
+                scores = np.concatenate([scores, *parts])
                 known.update(zip(new, range(len(known), len(known) + len(new))))
                 for words in part:
                     if not words or not languages:
