@@ -35,7 +35,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_PIECE = 8  # bytes, one machine word; longer pieces are left out of the vocabulary
 MAX_WORD = 48  # bytes; a longer word is scored in parts
 _SCALE = 200.0  # per byte, keeps products of probabilities in range
-_CACHE = 200_000
+_CACHE = 500_000  # words whose scores a task remembers
 _CHUNK = 40_000  # words times languages handled at once
 
 # Everything but letters separates words; A-Z becomes lower case.
@@ -53,12 +53,11 @@ def read_vocabulary(path: str | None = None) -> list[bytes]:
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Words with a leading blank, which marks their start for the vocabulary."""
-    out = []
-    for w in text.translate(_LETTERS).split():
-        w = b" " + w
-        out += [w] if len(w) <= MAX_WORD else [w[k: k + MAX_WORD] for k in range(0, len(w), MAX_WORD)]
-    return out
+    """Lower-cased words; a very long one comes in parts, each treated as a word."""
+    words = text.translate(_LETTERS).split()
+    if max(map(len, words), default=0) > MAX_WORD:
+        words = [w[k: k + MAX_WORD] for w in words for k in range(0, len(w), MAX_WORD)]
+    return words
 
 
 class Vocabulary:
@@ -88,14 +87,14 @@ class Vocabulary:
 class Segmentations:
     """All segmentations of a batch of words under several languages' piece probabilities.
 
-    The words stand one after the other, longest first, each followed by a zero
-    byte that no piece holds.  ``table`` is ``[piece, language]``.
+    The words stand one after the other, longest first, each after a blank, which
+    marks its start for the vocabulary, and before a zero byte, which no piece holds.  ``table`` is ``[piece, language]``.
     """
 
     def __init__(self, words: list[bytes], vocabulary: Vocabulary, table: np.ndarray):
-        self.length = np.array([len(w) for w in words], dtype=np.int64)
+        self.length = np.array([len(w) + 1 for w in words], dtype=np.int64)
         self.order = np.argsort(-self.length, kind="stable")
-        flat = np.frombuffer(b"".join(words[k] + b"\0" for k in self.order), dtype=np.uint8)
+        flat = np.frombuffer(b"".join(b" " + words[k] + b"\0" for k in self.order), dtype=np.uint8)
         self.longest_first = self.length[self.order]
         self.base = np.concatenate(([0], np.cumsum(self.longest_first + 1)[:-1])).astype(np.int64)
         self.piece = vocabulary.find(flat)
@@ -180,6 +179,31 @@ def fit(counts: DataFrame, vocabulary: list[bytes], steps: int = 2) -> tuple[lis
     return languages, table
 
 
+class Scorer:
+    """Log probabilities of words for all languages.
+
+    A broadcast scorer lives as long as the Python worker, so the words it has
+    met are remembered from task to task, up to ``_CACHE`` of them.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, table: np.ndarray):
+        self.vocabulary, self.table = vocabulary, table
+        self.known: dict[bytes, int] = {}
+        self.scores = np.zeros((0, table.shape[1]))
+
+    def learn(self, words: set[bytes]) -> None:
+        if len(self.known) > _CACHE:
+            self.known, self.scores = {}, self.scores[:0]
+        new, step = list(words - self.known.keys()), max(1, _CHUNK // self.table.shape[1])
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.scores = np.concatenate([self.scores, *(
+            Segmentations(new[k: k + step], self.vocabulary, self.table).log_probability() for k in range(0, len(new), step))])
+
+    def total(self, words: list[bytes]) -> np.ndarray:
+        """Log probability of all ``words``, which ``learn`` has seen, by language."""
+        return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+
+
 def identify(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              vocabulary_path: str | None = None) -> DataFrame:
     """``(id, lang_pred, score)`` for every row of ``docs``.
@@ -190,30 +214,22 @@ def identify(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col:
     vocabulary = read_vocabulary(vocabulary_path)
     counts = saved(count_words(docs.filter(usable), lang_col, text_col), work_path(docs, "language_id"), "words")
     languages, table = fit(counts, vocabulary)
-    model = docs.sparkSession.sparkContext.broadcast((Vocabulary(vocabulary), languages, table.T.copy()))
+    if not languages:
+        return docs.select(F.col(id_col), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+    scorer = docs.sparkSession.sparkContext.broadcast(Scorer(Vocabulary(vocabulary), table.T.copy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, languages, table = model.value
-        known: dict[bytes, int] = {}
-        scores = np.zeros((0, len(languages)))
         for b in batches:
             best, sure = [], []
-            texts = b.column(1)
-            for first in range(0, len(texts), 500):
-                part = [words_of(t) if ok and t else None for t, ok in
-                        zip(texts.slice(first, 500).to_pylist(), b.column(2).slice(first, 500).to_pylist())]
-                if len(known) > _CACHE:
-                    known, scores = {}, scores[:0]
-                new = list({w for words in part if words for w in words} - known.keys())
-                step = max(1, _CHUNK // max(1, len(languages)))
-                parts = [Segmentations(new[k: k + step], vocabulary, table).log_probability() for k in range(0, len(new), step)]
-                scores = np.concatenate([scores, *parts])
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                for words in part:
-                    if not words or not languages:
+            for first in range(0, len(b), 500):
+                part = b.slice(first, 500)
+                texts = [words_of(t) if ok and t else [] for t, ok in zip(part.column(1).to_pylist(), part.column(2).to_pylist())]
+                scorer.value.learn(set().union(*texts))
+                for words in texts:
+                    if not words:
                         best.append("und"), sure.append(0.0)
                         continue
-                    total = scores[np.fromiter(map(known.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    total = scorer.value.total(words)
                     top = int(total.argmax())
                     best.append(languages[top]), sure.append(float(1 / np.exp(total - total[top]).sum()))
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(best, pa.string()), pa.array(sure, pa.float64())],

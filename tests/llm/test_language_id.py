@@ -20,15 +20,15 @@ def test_forward_and_backward_sum_all_segmentations():
     rng = np.random.default_rng(3)
     table = rng.random((len(pieces), 2))
     table /= table.sum(axis=0)
-    words = [b" a", b" abab", b" ", b" babba", b"ab"]
+    words = [b"a", b"abab", b"", b"babba", b"ab"]
     each = li.Segmentations(words, li.Vocabulary(pieces), table)
     got = each.log_probability()
     times, expected = np.array([3, 1, 4, 2, 5]), np.zeros(len(pieces))
     for k, w in enumerate(words):
         for lang in (0, 1):
-            p = [math.prod(table[pieces.index(x), lang] for x in way) for way in ways(w, pieces)]
+            p = [math.prod(table[pieces.index(x), lang] for x in way) for way in ways(b" " + w, pieces)]
             assert got[k, lang] == pytest.approx(math.log(sum(p)))
-        for way in ways(w, pieces):
+        for way in ways(b" " + w, pieces):
             for x in way:
                 expected[pieces.index(x)] += times[k] * math.prod(table[pieces.index(y), 0] for y in way) / math.exp(got[k, 0])
     assert each.expected_counts(times, len(pieces)) == pytest.approx(expected)
