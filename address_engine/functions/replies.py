@@ -20,8 +20,16 @@ DEFAULT_PRECISIONS = ("exact",)
 
 
 def parsed(body) -> Column:
-    """The body as VARIANT; NULL when NULL or not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The body as VARIANT; NULL when NULL or not valid JSON.
+
+    The parser stops after the first value and ignores what follows.  A text
+    that parses both as an array's only element and as a member's value holds
+    exactly one value and nothing else.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    as_member = F.try_parse_json(F.concat(F.lit('{"b":'), text, F.lit("}")))
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(as_member.isNotNull(), F.try_variant_get(as_element, "$[0]", "variant"))
 
 
 def _member(v: Column, path: str) -> Column:

@@ -71,7 +71,7 @@ class FatalError(Exception):
 ERROR_BODY = '{"status": "error", "candidates": []}'
 
 
-def call_with_retries(lookup: Callable[[str], str], query: str, max_attempts: int, backoff_s: float,
+def call_with_retries(lookup: Callable[..., str], query, max_attempts: int, backoff_s: float,
                       sleep: Callable[[float], None] = time.sleep) -> tuple[str, int]:
     """Call ``lookup(query)``; retry transient failures with exponential backoff.
 
@@ -114,12 +114,14 @@ LIVE_COLUMNS = [
 
 
 def geocode_live(requests: DataFrame, provider_factory: Callable[[], Callable[[str], str]], partitions: int,
-                 max_qps: float, max_attempts: int = 4, backoff_s: float = 0.5) -> DataFrame:
+                 max_qps: float, max_attempts: int = 4, backoff_s: float = 0.5,
+                 details: str | None = None) -> DataFrame:
     """Look every request up through a live service.
 
     ``provider_factory`` runs on the executor once per partition and returns
     a ``query -> body`` callable; credentials are read there and never enter
-    a column, a plan or a log.  The requests are spread over ``partitions``
+    a column, a plan or a log.  If ``details`` names a column, its value is
+    passed to the callable beside the request text.  The requests are spread over ``partitions``
     tasks and each paces itself to ``max_qps / partitions`` calls a second,
     which bounds the total rate as long as one such job runs at a time.
     Request columns pass through; ``body``, ``found`` and ``attempts`` are added.
@@ -136,13 +138,17 @@ def geocode_live(requests: DataFrame, provider_factory: Callable[[], Callable[[s
 
         lookup = None
         limiter = RateLimiter(per_task)
+
+        def paced(request: tuple) -> str:
+            limiter.wait()  # retries count against the rate as well
+            return lookup(*request)
+
         for pdf in batches:
             if lookup is None:
                 lookup = provider_factory()
             bodies, attempts = [], []
-            for q in pdf["query"]:
-                limiter.wait()
-                body, n = call_with_retries(lookup, q, max_attempts, backoff_s)
+            for q in zip(*[pdf[c] for c in (["query", details] if details else ["query"])]):
+                body, n = call_with_retries(paced, q, max_attempts, backoff_s)
                 bodies.append(body)
                 attempts.append(n)
             yield pdf.assign(body=bodies, found=[True] * len(pdf), attempts=pd.Series(attempts, dtype="int32"))

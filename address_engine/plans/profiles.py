@@ -131,13 +131,10 @@ def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses carrying at least one percent of valid source rows, found in one pass.
 
-    Output keys have a lower-bound count of at least 0.5 % of the rows, so
-    none is below 0.5 %; the count error is at most 0.005 % of the rows, so
-    every key at 1 % or more is present and its count is within 1 %.
+    The counts are exact: a partial aggregate already sends only one row per
+    address and partition.
     """
-    from address_engine.operators import sketches
-
-    return sketches.frequent_keys(_valid(spark, tables_dir), "address_key", 0.005, 0.00005)
+    return profiles.frequent_addresses(_valid(spark, tables_dir), 0.01)
 
 
 def rejected_rows_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from address_engine.operators.joins import hot_keys_from_counts, lookup_join
 from address_engine.plans import sql
 from address_engine.plans.common import new_work_dir
 from address_engine.plans.geocode_run import GeocodeRun, run_geocoding
-from address_engine.sources import sinks
+from address_engine.sources import sinks, versioned
 from address_engine.sources.tables import Tables, read_results
 
 RESULT_FIELDS = [c for c in schemas.RESULT_COLUMNS if c != "geocoded_at"]
+CUTOFF_SCHEMA = "cutoff timestamp"
 DEFAULT_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
@@ -99,18 +100,23 @@ def incremental_geocoding(raw: DataFrame, tables: Tables, target: str, run_dir:
 
     The cutoff lives in a one-row table at ``state_dir``; the filter on
     ``loaded_at`` reaches the Parquet scan, so older files' row groups are
-    skipped.  The next cutoff is the latest ``loaded_at`` read, recorded only
-    after the append, so a failed run is simply repeated.
+    skipped.  A run first saves the latest ``loaded_at`` it will read in
+    ``run_dir``.  Restarted, it reads up to the same row, and leaves what has
+    arrived since to the next run.  That time becomes the next cutoff, a new
+    version of the table, only after the append.
     """
     spark = raw.sparkSession
-    cutoff = F.lit(default_cutoff)
-    if sinks.path_exists(spark, posixpath.join(state_dir, "_SUCCESS")):
-        cutoff = spark.read.parquet(state_dir).agg(F.max("cutoff")).scalar()
-    fresh = raw.filter(F.col("loaded_at") > cutoff)
+    stored = versioned.read_current(spark, state_dir, CUTOFF_SCHEMA).agg(F.max("cutoff")).first()[0]
+    cutoff = F.lit(stored or default_cutoff)
+    until_path = posixpath.join(run_dir, "until")
+    if not sinks.path_exists(spark, posixpath.join(until_path, "_SUCCESS")):
+        latest = raw.filter(F.col("loaded_at") > cutoff).agg(F.coalesce(F.max("loaded_at"), cutoff).alias("cutoff"))
+        latest.write.mode("overwrite").parquet(until_path)
+    until = spark.read.schema(CUTOFF_SCHEMA).parquet(until_path)
+    last = F.lit(until.first()[0])
+    fresh = raw.filter((F.col("loaded_at") > cutoff) & (F.col("loaded_at") <= last))
     run = run_geocoding(fresh, tables.rules(), tables.responses(), target, run_dir)
-    nxt = fresh.agg(F.max("loaded_at").alias("cutoff")).select(F.coalesce("cutoff", cutoff).alias("cutoff"))
-    nxt.write.mode("overwrite").parquet(state_dir + ".next")
-    spark.read.parquet(state_dir + ".next").write.mode("overwrite").parquet(state_dir)
+    versioned.write_version(until, state_dir)
     return run
 
 
@@ -156,12 +162,12 @@ def unmatched_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_on_tables(spark, tables_dir, "unmatched_source_rows")
     rejected = run.rejected.select("source_id", "loaded_at", F.lit(None).cast("string").alias("address_key"),
                                    F.col("reject_reason").alias("reason"))
-    stored = read_results(spark, run.target).select("address_key")
     valid = clean_ops.only_valid(clean_ops.keyed_rows(t.raw(), t.rules()))
-    missing = valid.select("source_id", "loaded_at", "address_key").join(stored, "address_key", "left_anti")
-    outcomes = run.matched.select("address_key", F.col("outcome").alias("reason"))
+    # After a run, the valid addresses without coordinates are those whose lookup was not accepted.
+    outcomes = run.matched.filter(F.col("outcome") != "accepted").select("address_key", F.col("outcome").alias("reason"))
     hot = hot_keys_from_counts(run.distinct, "address_key", "n_source_rows")
-    with_reason = lookup_join(missing, outcomes, "address_key", hot=hot)
+    with_reason = lookup_join(valid.select("source_id", "loaded_at", "address_key"), outcomes, "address_key", hot=hot)
+    with_reason = with_reason.filter(F.col("reason").isNotNull())
     return rejected.unionByName(with_reason.select("source_id", "loaded_at", "address_key", "reason"))
 
 

@@ -53,23 +53,3 @@ def test_qa_sample_sizes_and_determinism(spark, odd_dir):
     assert got == {k: min(20, v) for k, v in per_country.items()}
     if any(v > 20 for v in per_country.values()):
         assert sorted(r.address_key for r in a) != sorted(r.address_key for r in c)
-
-
-def test_frequent_keys_bounds_when_summaries_truncate(spark):
-    import collections
-    import random
-
-    from address_engine.operators.sketches import frequent_keys
-
-    rnd = random.Random(5)
-    # A hot key with a third of the rows, a few warm keys and a long tail.
-    keys = ["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(400)] + \
-        [f"tail{rnd.randint(0, 3000)}" for _ in range(4000)]
-    rnd.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(12)
-    exact = collections.Counter(keys)
-    n, err, share = len(keys), 0.02, 0.03
-    got = {r.k: r.approx_n_rows for r in frequent_keys(df, "k", share, err).collect()}
-    assert all(exact[k] - err * n <= v <= exact[k] for k, v in got.items())
-    assert all(exact[k] >= share * n for k in got)
-    assert {k for k, c in exact.items() if c >= (share + err) * n} <= set(got)
