@@ -67,10 +67,9 @@ def repeated_words(words: Column) -> Column:
                lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h))).cast("long")
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Counts over a whole text that the rules use, each a separate expression."""
+def text_statistics(text: Column, words: Column) -> dict[str, Column]:
+    """Counts over a whole text and its words that the rules use, each a separate expression."""
     text = F.coalesce(text, F.lit(""))
-    words = split_words(text, SPACE)
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
     return {
         "n_words": F.size(words).cast("long"),
@@ -93,6 +92,10 @@ def standard_rules(s: dict[str, Column]) -> list[Rule]:
     ]
 
 
+def words_of(text: Column) -> Column:
+    return split_words(F.coalesce(text, F.lit("")), SPACE)
+
+
 def order_rules(docs: DataFrame, rules: list[Rule], fraction: float = 0.01, max_rows: int = 1000) -> list[Rule]:
     """``rules`` by rejections per second of work, measured on a sample of at most ``max_rows``.
 
@@ -127,14 +130,21 @@ def rejected_by(rules: list[Rule]) -> Column:
 
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that no standard rule rejects, unchanged."""
-    rules = order_rules(docs.select(text_col), standard_rules(text_statistics(F.col(text_col))))
-    return docs.filter(rejected_by(rules).isNull())
+    text = F.col(text_col)
+    measured = order_rules(docs.select(text_col), standard_rules(text_statistics(text, words_of(text))))
+    place = {r.name: k for k, r in enumerate(measured)}
+
+    def verdict(words):  # the rules share one split of the text
+        return rejected_by(sorted(standard_rules(text_statistics(text, words)), key=lambda r: place[r.name]))
+
+    return docs.filter(let(words_of(text), verdict).isNull())
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, the statistics and ``rejected_by`` for every row of ``docs``."""
-    stats = text_statistics(F.col("_t"))
+    text = F.col("_t")
+    stats = let(words_of(text), lambda w: F.struct(*[c.alias(k) for k, c in text_statistics(text, w).items()]))
     counted = docs.select(F.col(id_col).alias("_i"), F.col(text_col).alias("_t")).select(
-        F.col("_i").alias(id_col), *[c.alias(k) for k, c in stats.items()])
-    rules = order_rules(counted, standard_rules({k: F.col(k) for k in stats}))
-    return counted.withColumn("rejected_by", rejected_by(rules))
+        F.col("_i").alias(id_col), stats.alias("_s")).select(id_col, "_s.*")
+    names = [c for c in counted.columns if c != id_col]
+    return counted.withColumn("rejected_by", rejected_by(order_rules(counted, standard_rules({k: F.col(k) for k in names}))))
