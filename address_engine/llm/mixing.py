@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from address_engine.llm.text import SPACE, saved, small_side, split_words, work_path
 
-BUCKETS = 1 << 16
+BUCKETS = 1 << 12
 
 
 def quality_weight(text: Column, size: Column) -> Column:
