@@ -7,8 +7,9 @@ the document with the largest id.  The remaining lines are put back together
 in order of position.
 
 Only hashes and positions are shuffled for the counts.  Counts are summed per
-document and key before they meet at the key, and the join back to a very
-common key is one that adaptive execution can split.
+document and key before they meet at the key.  The table of shared keys is
+saved and broadcast if it is small; beyond that, adaptive execution can split
+the join at a very common key.
 
 A NULL or empty text is one empty line.  A NULL id counts as one more document
 with the smallest id.  Rows that share an id count as one document, and each
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.llm.text import SPACE_CHARS, ascii_lower, saved, work_path
+from address_engine.llm.text import SPACE_CHARS, ascii_lower, saved, small_side, work_path
 
 MIN_KEY_CHARS = 20
 MIN_DOCS = 3
@@ -41,10 +42,11 @@ def shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, min_docs: int
             p.alias("p"), F.when(F.length(x) >= min_chars, F.unhex(F.md5(x))).alias("h"))),
         lambda x: x["h"].isNotNull())
     lines = docs.select("i", "v", F.explode(long_keys).alias("l")).select("i", "v", "l.p", "l.h")
-    lines = saved(lines, work_path(docs, "line_dedup"), "lines")
+    work = work_path(docs, "line_dedup")
+    lines = saved(lines, work, "lines")
     common = lines.groupBy("h", "i").agg(F.lit(1).alias("one")).groupBy("h").agg(
         F.count(F.lit(1)).alias("n"), F.max("i").alias("keeper")).filter(F.col("n") >= min_docs)
-    hits = lines.join(common, "h").filter(~F.col("i").eqNullSafe(F.col("keeper")))
+    hits = lines.join(small_side(saved(common, work, "common")), "h").filter(~F.col("i").eqNullSafe(F.col("keeper")))
     return hits.groupBy("i", "v").agg(F.collect_set("p").alias("dropped"))
 
 
