@@ -96,12 +96,17 @@ def words_of(text: Column) -> Column:
     return split_words(F.coalesce(text, F.lit("")), SPACE)
 
 
-def order_rules(docs: DataFrame, rules: list[Rule], fraction: float = 0.01, max_rows: int = 1000) -> list[Rule]:
-    """``rules`` by rejections per second of work, measured on a sample of at most ``max_rows``.
+def some_rows(docs: DataFrame, fraction: float = 0.01, max_rows: int = 1000) -> DataFrame:
+    """A random sample of ``docs`` for measuring rules, at most ``max_rows``."""
+    return docs.sample(fraction, seed=7).limit(max_rows)
+
+
+def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """``rules`` by rejections per second of work, measured on ``sample``.
 
     Without sampled rows the given order stays.
     """
-    sample = saved(docs.sample(fraction, seed=7).limit(max_rows), work_path(docs, "quality_sample"), "rows")
+    sample = saved(sample, work_path(sample, "quality_sample"), "rows")
     n = sample.count()
     if n == 0:
         return list(rules)
@@ -131,7 +136,7 @@ def rejected_by(rules: list[Rule]) -> Column:
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that no standard rule rejects, unchanged."""
     text = F.col(text_col)
-    measured = order_rules(docs.select(text_col), standard_rules(text_statistics(text, words_of(text))))
+    measured = order_rules(some_rows(docs.select(text_col)), standard_rules(text_statistics(text, words_of(text))))
     place = {r.name: k for k, r in enumerate(measured)}
 
     def verdict(words):  # the rules share one split of the text
@@ -144,7 +149,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     """``id_col``, the statistics and ``rejected_by`` for every row of ``docs``."""
     text = F.col("_t")
     stats = let(words_of(text), lambda w: F.struct(*[c.alias(k) for k, c in text_statistics(text, w).items()]))
-    counted = docs.select(F.col(id_col).alias("_i"), F.col(text_col).alias("_t")).select(
-        F.col("_i").alias(id_col), stats.alias("_s")).select(id_col, "_s.*")
-    names = [c for c in counted.columns if c != id_col]
-    return counted.withColumn("rejected_by", rejected_by(order_rules(counted, standard_rules({k: F.col(k) for k in names}))))
+
+    def counted(rows):
+        return rows.select(F.col("_i").alias(id_col), stats.alias("_s")).select(id_col, "_s.*")
+
+    rows = docs.select(F.col(id_col).alias("_i"), F.col(text_col).alias("_t"))
+    every = counted(rows)
+    rules = standard_rules({k: F.col(k) for k in every.columns if k != id_col})
+    return every.withColumn("rejected_by", rejected_by(order_rules(counted(some_rows(rows)), rules)))
