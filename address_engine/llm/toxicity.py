@@ -64,6 +64,26 @@ def suspects(sample: DataFrame) -> DataFrame:
     return counts.filter((toxic > MIN_RATIO * clean) & (toxic > n * base) & (evidence >= MIN_EVIDENCE))
 
 
+def distinctive(found: dict[str, tuple[int, int]]) -> set[str]:
+    """The shortest suspects, each of which stands for all longer ones.
+
+    ``found`` has the toxic and clean contexts by stem.  A stem gives way to
+    those one letter longer if they hold nearly all its toxic contexts and
+    fewer clean ones: "scoundr" rather than "scou", which begins "scout" too.
+    """
+    longer: dict[str, tuple[int, int]] = {}
+    for stem, (toxic, clean) in found.items():
+        t, c = longer.get(stem[:-1], (0, 0))
+        longer[stem[:-1]] = t + toxic, c + clean
+    kept: set[str] = set()
+    for stem in sorted(found, key=lambda w: (len(w), w)):
+        (toxic, clean), (t, c) = found[stem], longer.get(stem, (0, 0))
+        blurred = len(stem) >= SHORTEST and c < clean and t * MIN_RATIO >= toxic * (MIN_RATIO - 1)
+        if not blurred and not any(stem[:n] in kept for n in range(SHORTEST, len(stem))):
+            kept.add(stem)
+    return kept
+
+
 class Lexicon(dict):
     """Numbers of UTF-8 words by the stem they begin with, 0 for none; looked-up words are kept."""
 
@@ -161,11 +181,8 @@ def train(x: np.ndarray, y: np.ndarray, n_words: int, steps: int = 60, rate: flo
 
 def fit(sample: DataFrame, max_sequences: int = 2_000) -> tuple[dict[str, int], Field]:
     """Lexicon (stem to number, from 1) and field, learned from ``sample (t, y)``."""
-    found = suspects(sample).orderBy(F.desc("toxic"), "stem").limit(MAX_LEXICON).select("stem").collect()
-    kept: set[str] = set()
-    for stem in sorted((r.stem for r in found), key=lambda w: (len(w), w)):
-        if not any(stem[:n] in kept for n in range(SHORTEST, len(stem))):
-            kept.add(stem)
+    found = suspects(sample).orderBy(F.desc("toxic"), "stem").limit(MAX_LEXICON).collect()
+    kept = distinctive({r.stem: (r.toxic, r.clean) for r in found})
     stems = {w: k for k, w in enumerate(sorted(kept), 1)}
     if not stems:
         return stems, Field(np.zeros(2), np.zeros((2, 2)), np.array([-10.0]))

@@ -92,6 +92,11 @@ def test_terms_that_disclose_an_address_are_spans(spark):
     assert not any(found[k] for k in range(12, 400))
 
 
+def test_stems_leave_out_clean_words():
+    found = {"mean": (100, 4), "meani": (98, 0), "meanie": (98, 0), "rude": (50, 0), "rudel": (20, 0), "oaf": (9, 0)}
+    assert toxicity.distinctive(found) == {"meani", "rude", "oaf"}
+
+
 def test_field_marginals_match_enumeration():
     field = toxicity.Field(np.array([0.3, -0.2]), np.array([[0.5, -1.0], [-0.4, 0.8]]), np.array([-1.5, 2.0, 1.0]))
     words = [0, 1, 0, 0, 2, 0]
