@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from address_engine.operators import cleaning as clean_ops
 from address_engine.operators import cleaning as ops
-from address_engine.operators import dedup
+from address_engine.operators import completion, dedup
 from address_engine.operators.geocoding import build_queries as add_queries
 from address_engine.plans import sql
-from address_engine.plans.common import keyed_rows
+from address_engine.plans.common import keyed_rows, new_work_dir, save
 from address_engine.sources.tables import Tables
 
 FIELDS = ["street", "city", "postal_code", "country"]
@@ -74,6 +76,37 @@ SELECT address_key, street, city, postal_code, country, first_source_id, n_sourc
 """
 
 
+def complete_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid addresses after filling in postal codes and countries known from other rows.
+
+    The second output, ``completed_keys`` in the run's work folder, has every
+    address key with the key of its completed address.
+    """
+    work = new_work_dir(spark, "complete_addresses")
+    distinct = save(distinct_addresses(spark, tables_dir), posixpath.join(work, "distinct"))
+    rows = save(completion.completed(distinct), posixpath.join(work, "completed"))
+    rows.select("address_key", "completed_key").write.parquet(posixpath.join(work, "completed_keys"))
+    return completion.merged(rows)
+
+
+COMPLETE_ADDRESSES_SQL = sql.CLEANED_ROWS_NO_RESULTS + """,
+known AS (
+  SELECT street, city, CASE WHEN count(DISTINCT postal_code) = 1 THEN min(postal_code) END AS only_postal_code,
+         CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS only_country
+  FROM distinct_addresses GROUP BY street, city
+),
+filled AS (
+  SELECT street, city, coalesce(postal_code, only_postal_code) AS postal_code, coalesce(country, only_country) AS country,
+         first_source_id, n_source_rows
+  FROM distinct_addresses JOIN known USING (street, city)
+)
+SELECT sha256(street || '|' || city || '|' || coalesce(postal_code, '') || '|' || coalesce(country, '')) AS address_key,
+       street, city, postal_code, country, min(first_source_id) AS first_source_id,
+       CAST(sum(n_source_rows) AS BIGINT) AS n_source_rows, count(*) AS n_addresses
+FROM filled GROUP BY street, city, postal_code, country
+"""
+
+
 def cleaning_run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second output of a cleaning run: every rejected raw row with its reason."""
     rows = keyed_rows(spark, tables_dir)

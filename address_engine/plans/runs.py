@@ -20,6 +20,7 @@ from address_engine.operators.joins import hot_keys_from_counts, lookup_join
 from address_engine.plans import sql
 from address_engine.plans.common import new_work_dir
 from address_engine.plans.geocode_run import GeocodeRun, run_geocoding
+from address_engine.plans.results import repair_results
 from address_engine.sources import sinks, versioned
 from address_engine.sources.tables import Tables, read_results
 
@@ -135,6 +136,21 @@ SELECT address_key, street, city, postal_code, country, formatted_address, lat,
 """
 
 
+def geocode_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The result table after a repair, a run that appends to it and another repair.
+
+    Each repair adds a new version of the table; runs and readers use the
+    newest one, so they never see a table that is only partly replaced.
+    """
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "geocode_after_repair")
+    target = posixpath.join(work, "geocoded_addresses")
+    repair_results(t.results(), target)
+    run_geocoding(t.raw(), t.rules(), t.responses(), target, posixpath.join(work, "run"))
+    repair_results(read_results(spark, target), target)
+    return read_results(spark, target)
+
+
 def match_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct valid addresses per city that have coordinates after a run."""
     run = run_on_tables(spark, tables_dir, "match_rate_by_city")

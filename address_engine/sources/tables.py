@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from address_engine import schemas
+from address_engine.sources import versioned
 
 # Rule tables are parameters, not data: they are read to the driver and
 # compiled into literal expressions.  This bound keeps that honest.
@@ -46,10 +47,10 @@ def read_addresses(spark: SparkSession, path: str, fmt: str = "parquet", columns
 
 
 def read_results(spark: SparkSession, path: str | None) -> DataFrame:
-    """Scan the result table; an absent table reads as empty."""
+    """Scan the result table, in its current version if it has any; an absent table reads as empty."""
     if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], schemas.GEOCODED_ADDRESSES)
-    return read_table(spark, path, schemas.GEOCODED_ADDRESSES)
+    return read_table(spark, versioned.resolved(spark, path), schemas.GEOCODED_ADDRESSES)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:

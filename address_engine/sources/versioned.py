@@ -46,6 +46,11 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return version_path(root, vs[-1]) if vs else None
 
 
+def resolved(spark: SparkSession, root: str) -> str:
+    """The folder that holds the table's files: its current version, or ``root`` for a plain table."""
+    return current_path(spark, root) or root
+
+
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest complete version, or an empty frame if there is none."""
     p = current_path(spark, root)

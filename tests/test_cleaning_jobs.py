@@ -10,6 +10,7 @@ CASES = [
     (jobs.cleaning_run, jobs.CLEANING_RUN_SQL),
     (jobs.pending_lookups, jobs.PENDING_LOOKUPS_SQL),
     (jobs.build_queries, jobs.BUILD_QUERIES_SQL),
+    (jobs.complete_addresses, jobs.COMPLETE_ADDRESSES_SQL),
     (jobs.cleaning_run_rejects, jobs.CLEANING_RUN_REJECTS_SQL),
 ]
 

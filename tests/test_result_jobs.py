@@ -9,6 +9,7 @@ CASES = [
     (results.result_key_audit, results.RESULT_KEY_AUDIT_SQL),
     (results.repair_result_duplicates, results.REPAIR_RESULT_DUPLICATES_SQL),
     (results.rekey_results, results.REKEY_RESULTS_SQL),
+    (results.refresh_results, results.REFRESH_RESULTS_SQL),
     (results.export_results_by_country, results.EXPORT_RESULTS_BY_COUNTRY_SQL),
     (results.places_per_grid_cell, results.PLACES_PER_GRID_CELL_SQL),
     (results.city_coordinate_outliers, results.CITY_COORDINATE_OUTLIERS_SQL),
