@@ -11,9 +11,11 @@ labelled word sequences.
 
 At scoring, forward and backward passes give each word's probability of being
 toxic.  All words outside the lexicon look the same to the field, so a run of
-them is one power of a 2 x 2 matrix, and the passes only stop at suspects.  A
-document's score is the largest probability of any word; neighbouring words
-above one half form the spans.
+them is one power of a 2 x 2 matrix, and the passes only stop at suspects.
+Neighbouring words above one half form the spans.  Some stems also begin a few
+clean words, so one weak suspect proves little and several prove much: the
+words' evidence is added up, and a logistic curve fitted to the training
+documents turns the sum into the document's score.
 
 NULL and empty texts have no words and get the score of a clean one.  Without
 labels of both classes no word is suspect and every text gets that score.
@@ -36,8 +38,8 @@ from address_engine.llm.text import saved, terms, work_path
 # Log-likelihood ratio above which a word's tie to toxic documents is no chance,
 # even among hundreds of thousands of words.
 MIN_EVIDENCE = 15.0
-# A suspect has more than this many contexts in toxic documents for each in clean ones.
-MIN_RATIO = 20
+# A suspect is more than this many times as frequent in the text of toxic documents as in that of clean ones.
+MIN_LIFT = 10
 SHORTEST, LONGEST = 4, 8  # letters of a stem
 MAX_LEXICON = 10_000
 SEQUENCE = 64
@@ -61,14 +63,14 @@ def suspects(sample: DataFrame) -> DataFrame:
         return counts.limit(0)
     n, toxic, clean = F.col("toxic") + F.col("clean"), F.col("toxic"), F.col("clean")
     evidence = toxic * F.log(toxic / (n * base)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - base)))).otherwise(0)
-    return counts.filter((toxic > MIN_RATIO * clean) & (toxic > n * base) & (evidence >= MIN_EVIDENCE))
+    return counts.filter((toxic * (1 - base) > MIN_LIFT * clean * base) & (evidence >= MIN_EVIDENCE))
 
 
 def distinctive(found: dict[str, tuple[int, int]]) -> set[str]:
     """The shortest suspects, each of which stands for all longer ones.
 
     ``found`` has the toxic and clean contexts by stem.  A stem gives way to
-    those one letter longer if they hold nearly all its toxic contexts and
+    those one letter longer if they hold at least 95 % of its toxic contexts and
     fewer clean ones: "scoundr" rather than "scou", which begins "scout" too.
     """
     longer: dict[str, tuple[int, int]] = {}
@@ -78,7 +80,7 @@ def distinctive(found: dict[str, tuple[int, int]]) -> set[str]:
     kept: set[str] = set()
     for stem in sorted(found, key=lambda w: (len(w), w)):
         (toxic, clean), (t, c) = found[stem], longer.get(stem, (0, 0))
-        blurred = len(stem) >= SHORTEST and c < clean and t * MIN_RATIO >= toxic * (MIN_RATIO - 1)
+        blurred = len(stem) >= SHORTEST and c < clean and t >= 0.95 * toxic
         if not blurred and not any(stem[:n] in kept for n in range(SHORTEST, len(stem))):
             kept.add(stem)
     return kept
@@ -205,6 +207,24 @@ def fit(sample: DataFrame, max_sequences: int = 2_000) -> tuple[dict[str, int],
     return stems, train(x, (x > 0) * rows["y"].to_numpy()[:, None], len(stems) + 1)
 
 
+def evidence(p: list[float]) -> float:
+    """How strongly words with these probabilities of being toxic speak for a toxic document."""
+    return float(min(-np.log1p(-np.minimum(p, 0.9999)).sum(), 20.0))
+
+
+def calibrate(e: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50, ridge: float = 0.01) -> np.ndarray:
+    """Offset and slope of the logistic curve from evidence to the probability of class 1."""
+    x, w = np.stack([np.ones(len(e)), e], 1), np.array([-3.0, 0.5])
+    if len(set(y.tolist())) < 2:
+        return w
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-x @ w))
+        slope = x.T @ (weight * (y - p)) - ridge * w
+        bend = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(2)
+        w = w + np.clip(np.linalg.solve(bend, slope), -1, 1)
+    return w
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id_col: str = "doc_id",
                    text_col: str = "text", max_labelled: int = 4_000) -> DataFrame:
     """``(id, score, spans)`` for every row; ``spans`` holds the code points of toxic passages, end exclusive.
@@ -215,15 +235,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
     work = work_path(docs, "toxicity")
     chosen = saved(bounded_labels(labels, label, usable, max_labelled, id_col), work, "labels")
     texts = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t")).join(F.broadcast(chosen), "i")
-    stems, field = fit(saved(texts.select("t", "y"), work, "sample"))
-    clean = field.marginals([0], [0], 1)[0]
+    sample = saved(texts.select("t", "y"), work, "sample")
+    stems, field = fit(sample)
 
-    def judge(raw: bytes | None, lexicon: Lexicon) -> tuple[float, list[dict]]:
+    def marked(raw: bytes | None, lexicon: Lexicon) -> tuple[list[int], list[float]]:
         numbers = lexicon.numbers(raw)
         places = np.flatnonzero(numbers).tolist()
-        if not places:
-            return clean, []
-        p = field.marginals(places, numbers[places].tolist(), len(numbers))
+        return places, field.marginals(places, numbers[places].tolist(), len(numbers)) if places else []
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(stems)
+        for b in batches:
+            e = [evidence(marked(t.as_py(), lexicon)[1]) for t in b.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(e, pa.float64()), b.column(1)], ["e", "y"])
+
+    # The sample bounds each class on its own; weights restore their true shares.
+    known = sample.select(F.col("t").cast("binary"), "y").mapInArrow(weigh, "e double, y int").toPandas()
+    sizes = {r[0]: r[1] for r in labels.filter(usable & F.col(label).isin(0, 1)).groupBy(F.col(label).cast("int")).count().collect()}
+    shares = known["y"].map(sizes) / known["y"].map(known["y"].value_counts())
+    offset, slope = calibrate(known["e"].to_numpy(), known["y"].to_numpy(), shares.to_numpy(np.float64))
+
+    def judge(raw: bytes | None, lexicon: Lexicon) -> tuple[float, list[dict]]:
+        places, p = marked(raw, lexicon)
         toxic, spans, last = {k for k, q in zip(places, p) if q > 0.5}, [], None
         if toxic:
             for k, m in enumerate(_WORD.finditer(raw.decode("utf-8", "replace").translate(_LOWER))):
@@ -233,7 +266,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: st
                     else:
                         spans.append({"start": m.start(), "end": m.end()})
                     last = k
-        return max(*p, clean), spans
+        return float(1 / (1 + np.exp(-offset - slope * evidence(p)))), spans
 
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 

@@ -97,6 +97,15 @@ def test_stems_leave_out_clean_words():
     assert toxicity.distinctive(found) == {"meani", "rude", "oaf"}
 
 
+def test_weak_evidence_adds_up_to_a_toxic_document():
+    # Made up: one weak suspect lies in clean documents too, three only in toxic ones.
+    one, three = toxicity.evidence([0.8]), toxicity.evidence([0.8, 0.8, 0.8])
+    e, y = np.array([0.0] * 80 + [one] * 10 + [three] * 10), np.array([0] * 90 + [1] * 10)
+    offset, slope = toxicity.calibrate(e, y, np.ones(100))
+    assert offset + slope * one < -2 and offset + slope * three > 2
+    assert toxicity.evidence([]) == 0
+
+
 def test_field_marginals_match_enumeration():
     field = toxicity.Field(np.array([0.3, -0.2]), np.array([[0.5, -1.0], [-0.4, 0.8]]), np.array([-1.5, 2.0, 1.0]))
     words = [0, 1, 0, 0, 2, 0]
