@@ -33,7 +33,7 @@ COMMON = {
 
 def write_addresses_csv(df: DataFrame, path: str) -> None:
     """Write source rows as CSV files into the folder ``path`` (replacing it)."""
-    df.select(*schemas.RAW_ADDRESSES.fieldNames()).write.mode("overwrite").options(
+    df.select(*schemas.RAW_ADDRESSES.fieldNames()).write.mode("errorifexists").options(
         **COMMON, nullValue="", emptyValue='""',
         ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     ).csv(path)

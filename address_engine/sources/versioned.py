@@ -59,10 +59,10 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(p)
 
 
-def write_version(df: DataFrame, root: str) -> DataFrame:
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the next version of ``root`` and return it read back."""
     spark = df.sparkSession
     vs = versions(spark, root)
     path = version_path(root, (vs[-1] + 1) if vs else 1)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

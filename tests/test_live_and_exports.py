@@ -8,7 +8,7 @@ from address_engine.operators import geocoding
 from address_engine.plans import runs
 from address_engine.plans.geocode_run import run_geocoding
 from address_engine.plans.live import run_live_geocoding
-from address_engine.sources import csv, sinks
+from address_engine.sources import csv, sinks, versioned
 from address_engine.sources.tables import Tables, read_results
 from tests.oracle import rows_of_spark
 
@@ -121,7 +121,11 @@ def test_export_replaces_previous_and_keeps_null_country(spark, odd_dir, tmp_pat
     export_by_country(res.limit(5), path)
     out = export_by_country(res, path)
     assert out.count() == res.select("address_key").distinct().count()
-    assert any(d.startswith("country=") for d in os.listdir(path))
+    current = versioned.current_path(spark, path)
+    assert current.endswith("2")
+    folders = [d for d in os.listdir(current) if d.startswith("country=")]
+    files = [f for d in folders for f in os.listdir(os.path.join(current, d)) if f.endswith(".parquet")]
+    assert 0 < len(folders) == len(files)
     assert out.filter(F.col("country").isNull()).count() == \
         res.groupBy("address_key").agg(F.min_by("country", "geocoded_at").alias("c")).filter("c IS NULL").count()
 
