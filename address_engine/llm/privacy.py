@@ -5,11 +5,13 @@ enough where another term stands for them: a nickname that appears only beside
 one person's e-mail address discloses it.  How strongly a term reveals an
 entity is estimated from the whole corpus: the entity's information content is
 ``-log2 p(entity)``, and the part of it that the term discloses is their
-pointwise mutual information.  Near an entity, terms that disclose at least
-``GENERALISE`` of it are replaced by their kind, those above ``REMOVE`` removed.
+pointwise mutual information.  Terms that disclose at least ``GENERALISE`` of
+an entity are replaced by their kind, those above ``REMOVE`` removed, wherever
+they stand: a nickname gives a person away in texts without the address too.
 
-A term counts only if it stands near the entity in at least ``MIN_CONTEXTS``
-different contexts, so that copies of one text prove nothing.
+What stands within ``CONTEXT_CHARS`` of an entity only serves the estimate.  A
+term counts if it does so in at least ``MIN_CONTEXTS`` different contexts, so
+that copies of one text prove nothing.
 
 NULL and empty texts hold nothing.  Rows with the same id and text share their
 result.
@@ -112,16 +114,13 @@ def entities(text: Column) -> Column:
 
 
 def _neighbours(e: Column) -> Column:
-    """Terms beside an entity as ``(term, start, end)``; one cut by the context's edge is left out."""
-    def shifted(piece, offset, cut):
-        spans = F.transform(located(piece, _TERM_PATTERN), lambda x: F.struct(
-            ascii_lower(x["value"]).alias("term"), (x["start"] + offset).alias("start"), (x["end"] + offset).alias("end")))
-        return F.filter(spans, lambda x: ~cut(x))
+    """Terms beside an entity in order; one cut by the context's edge is left out."""
+    def whole(piece, cut):
+        return F.transform(F.filter(located(piece, _TERM_PATTERN), lambda x: ~cut(x)), lambda x: ascii_lower(x["value"]))
 
     long = F.lit(CONTEXT_CHARS)
-    before = shifted(e["before"], e["start"] - F.length(e["before"]),
-                     lambda x: (F.length(e["before"]) == long) & (x["start"] == e["start"] - F.length(e["before"])))
-    after = shifted(e["after"], e["end"], lambda x: (F.length(e["after"]) == long) & (x["end"] == e["end"] + F.length(e["after"])))
+    before = whole(e["before"], lambda x: (F.length(e["before"]) == long) & (x["start"] == 0))
+    after = whole(e["after"], lambda x: x["end"] == long)
     return F.concat(before, after)
 
 
@@ -130,8 +129,7 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, work: str)
 
     ``found`` has ``entity`` and its ``near`` terms for every occurrence.
     """
-    context = F.xxhash64(F.transform("near", lambda x: x["term"]))
-    pairs = found.select("entity", context.alias("context"), F.explode(F.array_distinct(F.transform("near", lambda x: x["term"]))).alias("term"))
+    pairs = found.select("entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term"))
     contexts = pairs.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
     together = contexts.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
     together = saved(together.filter(F.col("contexts") >= MIN_CONTEXTS), work, "together")
@@ -151,21 +149,35 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, work: str)
     return rated.select("entity", "term", (shared / content).alias("disclosed")).filter(F.col("disclosed") >= GENERALISE)
 
 
+def uses(telling: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(i, v, start, end, disclosed)`` for every place of a revealing term in any document."""
+    strongest = telling.groupBy("term").agg(F.max("disclosed").alias("disclosed"))
+    known = membership(strongest, "term")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    places = located(text, _TERM_PATTERN, lambda x: known(ascii_lower(x)))
+    # Most texts hold no such term, which takes less to see than where it stands.
+    each = docs.filter(F.exists(terms(text), known)).select(
+        F.col(id_col).alias("i"), F.xxhash64(text).alias("v"), F.explode(places).alias("x")).select(
+        "i", "v", ascii_lower(F.col("x.value")).alias("term"), "x.start", "x.end")
+    # Rows with the same id and text give the same places.
+    return each.join(small_side(strongest), "term").select("i", "v", "start", "end", "disclosed").distinct()
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(i, v, spans)`` for every row: id, hash of the text and spans ``(kind, start, end, action)``.
 
-    Kinds of entities are numbered as in ``KINDS``; terms come after them.
+    Kinds of entities are numbered as in ``KINDS``; terms come after them and may
+    lie inside entities.
     Spans are in order of kind and start; ends are exclusive.
     """
     work = work_path(docs, "privacy")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = saved(docs.select(F.col(id_col).alias("i"), F.xxhash64(text).alias("v"), entities(text).alias("found")), work, "entities")
-    each = rows.select("i", "v", F.explode("found").alias("e")).select(
-        "i", "v", ascii_lower(F.col("e.value")).alias("entity"), _neighbours(F.col("e")).alias("near"))
+    each = rows.select(F.explode("found").alias("e")).select(
+        ascii_lower(F.col("e.value")).alias("entity"), _neighbours(F.col("e")).alias("near"))
     each = saved(each, work, "contexts")
     telling = saved(revealing_terms(each, docs, text_col, work), work, "revealing")
-    near = each.select("i", "v", "entity", F.explode("near").alias("x")).select("i", "v", "entity", "x.*")
-    extra = near.join(small_side(telling), ["entity", "term"]).groupBy("i", "v", "start", "end").agg(F.max("disclosed").alias("disclosed"))
+    extra = uses(telling, docs, id_col, text_col)
     span = "array<struct<kind:int,start:int,end:int,action:string>>"
     extra = extra.groupBy(F.col("i").alias("_i"), F.col("v").alias("_v")).agg(F.sort_array(F.collect_list(F.struct(
         F.lit(len(KINDS)).alias("kind"), "start", "end",
@@ -179,7 +191,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def sanitised(text: Column, spans: Column) -> Column:
     """``text`` with spans removed or replaced by their kind in brackets.
 
-    Of overlapping spans the one that starts first counts.
+    Overlapping spans go as a whole; the one that starts first decides what replaces them.
     """
     names = F.array(*[F.lit(f"[{k}]") for k in [*KINDS, TERM]])
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
@@ -189,7 +201,7 @@ def sanitised(text: Column, spans: Column) -> Column:
 
     def step(acc, s):
         fresh = s["start"] >= acc["at"]
-        return F.when(fresh, F.struct((-s["end"]).alias("at"), F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), s["by"]).alias("out"))).otherwise(acc)
+        return F.struct(F.greatest(acc["at"], -s["end"]).alias("at"), F.when(fresh, F.concat(
+            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), s["by"])).otherwise(acc["out"]).alias("out"))
 
     return F.aggregate(ordered, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))

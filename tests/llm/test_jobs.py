@@ -92,6 +92,24 @@ def test_terms_that_disclose_an_address_are_spans(spark):
     assert not any(found[k] for k in range(12, 400))
 
 
+def test_disclosing_terms_are_spans_far_from_the_address_too(spark):
+    # A made-up nickname and address; the last two texts hold the nickname alone or far from the address.
+    far = "zorro " + "plain " * 40
+    rows = [(k, f"w{k} zorro a@b.example v{k}") for k in range(12)] + [(k, f"w{k} plain words v{k}") for k in range(12, 400)]
+    docs = spark.createDataFrame([*rows, (400, f"{far}a@b.example"), (401, "Here Zorro is alone"), (401, "Here Zorro is alone")],
+                                 "doc_id long, text string")
+    found = privacy.find_personal_data(docs)
+    spans = {r.i: [(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()}
+    assert spans[400] == [(0, len(far), len(far) + 11), (4, 0, 5)] and spans[401] == [(4, 5, 10)]
+    assert found.count() == 403 and not any(spans[k] for k in range(12, 400))
+
+
+def test_overlapping_spans_are_replaced_as_a_whole(spark):
+    spans = "array(named_struct('kind', 4, 'start', 0, 'end', 2, 'action', 'generalise'), named_struct('kind', 1, 'start', 1, 'end', 8, 'action', 'generalise'))"
+    row = spark.sql(f"SELECT 'v1.2.3.4 on' AS text, {spans} AS spans")
+    assert row.select(privacy.sanitised(F.col("text"), F.col("spans"))).first()[0] == "[term] on"
+
+
 def test_stems_leave_out_clean_words():
     found = {"mean": (100, 4), "meani": (98, 0), "meanie": (98, 0), "rude": (50, 0), "rudel": (20, 0), "oaf": (9, 0)}
     assert toxicity.distinctive(found) == {"meani", "rude", "oaf"}
