@@ -134,15 +134,17 @@ def revealing_terms(found: DataFrame, docs: DataFrame, text_col: str, work: str)
     together = contexts.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
     together = saved(together.filter(F.col("contexts") >= MIN_CONTEXTS), work, "together")
     alone = found.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    # How often the few candidate terms occur anywhere, and the number of all terms.
+    # How often the few candidate terms occur anywhere, and the number of all terms:
+    # each text's size counts once, with the first of its candidates or without any.
     known = membership(together.select("term").distinct(), "term")
     each = docs.select(terms(F.col(text_col)).alias("w"))
     some = each.select(F.size("w").alias("size"), F.filter("w", known).alias("w"))
-    some = saved(some.select("size", F.explode_outer("w").alias("term"), F.lit(1).alias("n")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_term")), work, "frequency") if not together.isEmpty() else None
+    some = saved(some.select("size", F.posexplode_outer("w").alias("p", "term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_term"), F.sum(F.when(F.coalesce("p", F.lit(0)) == 0, F.col("size")).otherwise(0)).alias("size")),
+        work, "frequency") if not together.isEmpty() else None
     if some is None:
         return together.select("entity", "term", F.lit(0.0).alias("disclosed"))
-    total = some.agg(F.sum("n_term")).scalar()
+    total = some.agg(F.sum("size")).scalar()
     rated = together.join(alone, "entity").join(some, "term")
     content = F.log2(total / F.col("n_entity"))
     shared = F.log2(F.col("together") / F.col("n_term")) + content

@@ -104,6 +104,13 @@ def test_disclosing_terms_are_spans_far_from_the_address_too(spark):
     assert found.count() == 403 and not any(spans[k] for k in range(12, 400))
 
 
+def test_all_words_count_for_what_a_term_discloses(spark):
+    # A made-up nickname beside a made-up address in half of its uses; most words are never near one.
+    rows = [(k, f"w{k} zorro a@b.example v{k}") for k in range(10)] + [(k, "zorro") for k in range(10, 20)] + [(20, "plain " * 5000)]
+    found = privacy.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.i for r in found if any(s.kind == 4 for s in r.spans)} == set(range(20))
+
+
 def test_overlapping_spans_are_replaced_as_a_whole(spark):
     spans = "array(named_struct('kind', 4, 'start', 0, 'end', 2, 'action', 'generalise'), named_struct('kind', 1, 'start', 1, 'end', 8, 'action', 'generalise'))"
     row = spark.sql(f"SELECT 'v1.2.3.4 on' AS text, {spans} AS spans")
