@@ -172,16 +172,20 @@ def near_links(distinct: DataFrame, max_bits: int, max_bucket: int = MAX_BUCKET)
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_bits: int = 2, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """``(i, v, fp, component)`` for every row: id, hash of the text, fingerprint, smallest id of its group."""
+    """``(i, v, fp, root, component)`` for every row: id, hash of the text, fingerprint and its group.
+
+    ``root`` is a fingerprint that only this group has, ``component`` the
+    smallest id in it, which groups may share if ids repeat or are NULL.
+    """
     work = work_path(docs, "simhash")
-    rows = docs.select(F.col(id_col).alias("i"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("v"),
+    rows = docs.select(F.col(id_col).alias("i"), F.xxhash64(text_col).alias("v"),
                        fingerprints(shingle)(F.col(text_col).cast("binary")).alias("fp"))
     rows = saved(rows, work, "fingerprints")
     distinct = saved(rows.groupBy("fp").agg(F.min("i").alias("first"), F.count(F.lit(1)).alias("n")), work, "distinct")
     roots = contract(near_links(distinct.select("fp"), max_bits, max_bucket), f"{work}/components")
     linked = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
-    labels = saved(lookup_join(linked.select("fp", "root"), smallest, "root").select("fp", "component"), work, "labels")
+    labels = saved(lookup_join(linked.select("fp", "root"), smallest, "root").select("fp", "root", "component"), work, "labels")
     return lookup_join(rows, labels, "fp", hot=hot_keys_from_counts(distinct, "fp", "n"))
 
 
@@ -189,13 +193,13 @@ def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sh
              max_bits: int = 2) -> DataFrame:
     """The row with the smallest id of every group of near duplicates, unchanged.
 
-    Where rows repeat that id, one of them stays.  Rows without an id stay
-    only if their whole group has none, one for each such group's text.
+    Where rows of the group repeat that id, one of them stays.  A row without
+    an id stays only if its whole group has none, one for each such group.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, max_bits)
-    first = saved(groups.filter(F.col("i").eqNullSafe(F.col("component"))).groupBy("i").agg(
+    first = saved(groups.filter(F.col("i").eqNullSafe(F.col("component"))).groupBy("root", "i").agg(
         F.min("v").alias("v"), F.count(F.lit(1)).alias("n")), work_path(docs, "simhash"), "kept")
     repeated = not first.filter((F.col("n") > 1) | F.col("i").isNull()).isEmpty()
     stay = docs.join(first, docs[id_col].eqNullSafe(first["i"])
-                     & (F.xxhash64(F.coalesce(docs[text_col], F.lit(""))) == first["v"]), "left_semi")
+                     & (F.xxhash64(docs[text_col]) == first["v"]), "left_semi")
     return stay.dropDuplicates([id_col, text_col]) if repeated else stay

@@ -60,6 +60,13 @@ def test_near_duplicate_groups(spark, odd_tables, max_bucket):
     assert got == {i: (prints[i], groups[i]) for i in prints}
 
 
+def test_one_document_of_every_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(30)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, b), (None, None), (None, ""), (7, c), (7, d), (7, d), (8, d), (None, c)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, a), (0, b), (7, c), (7, d)]
+
+
 def test_bit_sliced_distances():
     rng = np.random.default_rng(5)
     values = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
