@@ -56,7 +56,9 @@ def anchors(items: DataFrame, frequency: DataFrame, window: int) -> DataFrame:
     chosen = ranked.select("item", "version", "p", "size", F.min("r").over(ahead).alias("r")).filter(
         F.col("p") <= F.greatest(F.col("size") - window, F.lit(0)))
     chosen = chosen.select("item", "version", F.col("r.p").alias("at")).distinct()
-    return chosen.join(items, ["item", "version"]).select(
+    chosen = chosen.select(F.col("item").alias("_item"), F.col("version").alias("_version"), "at")
+    same = (F.col("version") == F.col("_version")) & F.col("item").eqNullSafe(F.col("_item"))
+    return chosen.join(items, same).select(
         F.get("words", F.col("at")).alias("word"), "item", *_context(F.col("words"), F.col("at"), window - 1),
         F.least(F.size("words"), F.lit(window)).alias("need"))
 
@@ -67,7 +69,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     ``i`` is the document id and ``v`` a hash of its text; ``n_hit`` counts the
     words inside any occurrence of a window and ``items`` lists the items found
-    as strings in order.  Rows alike in id and text appear as often as in ``docs``.
+    as strings in order.  Items without an id are searched for like others and
+    listed as one NULL, which comes first.  Rows alike in id and text appear as
+    often as in ``docs``.
     """
     work = work_path(docs, "decontamination")
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), terms(F.col(item_text_col)).alias("words"))
@@ -101,8 +105,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     earlier = Window.partitionBy("i", "v").orderBy("start", "end", "item").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(earlier), F.lit(0))
     hits = runs.select("i", "v", "item", F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0)).alias("new"))
-    hits = hits.groupBy("i", "v").agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))
-    hits = hits.select(F.col("i").alias("_i"), F.col("v").alias("_v"), "n_hit", "items")
+    hits = hits.groupBy("i", "v").agg(F.sum("new").alias("n_hit"), F.sort_array(F.collect_set(F.struct("item"))).alias("items"))
+    hits = hits.select(F.col("i").alias("_i"), F.col("v").alias("_v"), "n_hit", F.col("items.item").alias("items"))
     rows = scanned.select("i", "v", "n_words")
     return rows.join(hits, rows["v"].eqNullSafe(hits["_v"]) & rows["i"].eqNullSafe(hits["_i"]), "left").select(
         "i", "v", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -67,6 +67,14 @@ def test_one_document_of_every_group_stays_whatever_its_id(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (0, a), (0, b), (7, c), (7, d)]
 
 
+def test_benchmark_items_without_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "so one two three four"), (2, "five six"), (3, "seven")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two three"), (None, "five six"), (9, "two three four")], "item_id long, text string")
+    found = {r.i: (r.n_hit, r["items"]) for r in decontamination.find_passages(docs, items).collect()}
+    assert found == {1: (4, [None, "9"]), 2: (2, [None]), 3: (0, [])}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_bit_sliced_distances():
     rng = np.random.default_rng(5)
     values = rng.integers(0, 1 << 63, 150, dtype=np.uint64)
