@@ -23,8 +23,8 @@ class Rule:
 
 
 # A text without any of these is not looked at.  Each rule's pattern needs one of them.
-GATES = ["licen", " cc ", "reserved", "copyright", "public domain", "spdx", "permission is", "redistribution",
-         "warranty", "copyleft", "gpl", "creativecommons"]
+GATES = ["licen", " cc ", "reserved", "copyright", "public domain", "spdx", "permission is", "permission to use",
+         "redistribution", "warranty", "copyleft", "gpl", "creativecommons"]
 
 # Plain phrases, each counted at every place where its words follow each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -40,7 +40,7 @@ LICENSES = [
     ("bsd-2-clause", "bsd", "bsd 2 clause", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd) licen[cs]e"),
     ("bsd-3-clause", "bsd", "bsd 3 clause", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd) licen[cs]e"),
     ("bsd-4-clause", "bsd", "bsd 4 clause", "(?:original bsd|bsd 4 clause|4 clause bsd) licen[cs]e"),
-    ("0bsd", "0bsd", "0bsd", "zero clause bsd licen[cs]e"),
+    ("0bsd", "zero clause bsd", "0bsd", "zero clause bsd licen[cs]e"),
     ("gpl-1.0", "general public", "gpl 1 0(?: only| or later)?", "gnu general public licen[cs]e(?: version| v)? ?1(?: 0)?"),
     ("gpl-2.0", "general public", "gpl 2 0(?: only| or later)?", "gnu general public licen[cs]e(?: version| v)? ?2(?: 0)?"),
     ("gpl-3.0", "general public", "gpl 3 0(?: only| or later)?", "gnu general public licen[cs]e(?: version| v)? ?3(?: 0)?"),
