@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from address_engine.llm import (decontamination, language_id, licenses, line_dedup, mixing, privacy, quality_model,
-                                quality_rules, simhash, toxicity)
+from address_engine.llm import (decontamination, language_id, licenses, line_dedup, mixing, packing, privacy, quality_model,
+                                quality_rules, resampling, simhash, toxicity)
 from address_engine.sources.tables import table_path
 
 # Weights dealt in turn to the sources of a mix.
@@ -118,3 +118,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score of every document; a quarter of the documents is held out."""
     out = toxicity.score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), ~held_out(4, 2))
     return out.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the quarter of the documents that most resembles the benchmark's texts, with every document's weight."""
+    drawn = resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return drawn.select(F.col("i").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place every document in training sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = packing.token_pieces(read(spark, tables_dir, "documents"))
+    return packing.pack(pieces.select(F.col("i").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
