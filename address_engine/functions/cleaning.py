@@ -50,6 +50,30 @@ def normalize_text(c) -> Column:
     return F.trim(F.regexp_replace(F.lower(as_column(c)), SEPARATOR_RUN, " "))
 
 
+def _looked_up(df: DataFrame, column: str, table: DataFrame, value: str) -> DataFrame:
+    """``df`` with ``value`` of the row of ``table`` whose key equals ``column``, or NULL; Spark chooses the kind of join."""
+    return df.join(table, F.col(column) == F.col("__key"), "left").select(*df.columns, value)
+
+
+def _without_placeholders(df: DataFrame, columns: list[str], rules) -> DataFrame:
+    if rules.tokens is None:
+        return df.withColumns({c: null_placeholders(F.col(c), rules.placeholders) for c in columns})
+    table = rules.tokens.select(F.col("token").alias("__key"), F.lit(True).alias("__found"))
+    for c in columns:
+        df = _looked_up(df, c, table, "__found").withColumn(c, F.when(F.col("__found").isNull(), F.col(c))).drop("__found")
+    return df
+
+
+def _with_expansion(df: DataFrame, street: str, rules) -> DataFrame:
+    """Add ``__expansion``, what the last word of a street stands for."""
+    last = F.regexp_extract(F.col(street), LAST_WORD, 1)
+    if rules.expansions is not None:
+        table = rules.expansions.select(F.col("abbr").alias("__key"), F.col("expansion").alias("__expansion"))
+        return _looked_up(df.withColumn("__last", last), "__last", table, "__expansion").drop("__last")
+    lookup = F.create_map(*[F.lit(x) for pair in rules.abbreviations for x in pair])
+    return df.withColumn("__expansion", F.try_element_at(lookup, last))
+
+
 def clean_columns(df: DataFrame, rules, inputs: dict[str, str] | None = None,
                   outputs: dict[str, str] | None = None) -> DataFrame:
     """Clean the four address fields of ``df`` as successive projections.
@@ -59,24 +83,21 @@ def clean_columns(df: DataFrame, rules, inputs: dict[str, str] | None = None,
     fields are replaced in place.  Each rule is its own projection that
     refers to the previous result by name, so no regular expression is
     evaluated twice for a row; the projections still run in one generated
-    code stage.
+    code stage.  Rules that are too many for literals are joined instead.
     """
     inputs = inputs or {f: f for f in FIELDS}
     outputs = outputs or dict(inputs)
-    tokens = rules.placeholders
     out = df.withColumns({outputs[f]: normalize_text(F.col(inputs[f])) for f in FIELDS})
-    out = out.withColumns({outputs[f]: null_placeholders(F.col(outputs[f]), tokens) for f in FIELDS})
+    out = _without_placeholders(out, [outputs[f] for f in FIELDS], rules)
     street, postal = outputs["street"], outputs["postal_code"]
-    pairs = list(rules.abbreviations)
-    if pairs:
-        lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair])
-        out = out.withColumn("__expansion", F.try_element_at(lookup, F.regexp_extract(F.col(street), LAST_WORD, 1)))
+    if rules.abbreviations or rules.expansions is not None:
+        out = _with_expansion(out, street, rules)
         out = out.withColumn(street, F.when(
             F.col("__expansion").isNotNull(),
             F.concat(F.regexp_replace(F.col(street), "[^ ]+$", ""), F.col("__expansion")),
         ).otherwise(F.col(street))).drop("__expansion")
     out = out.withColumn(postal, F.regexp_replace(F.col(postal), POSTAL_SEPARATORS, ""))
-    return out.withColumn(postal, null_placeholders(F.col(postal), tokens))
+    return _without_placeholders(out, [postal], rules)
 
 
 def reject_reason(street="street", city="city") -> Column:

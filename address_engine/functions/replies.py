@@ -32,6 +32,28 @@ def parsed(body) -> Column:
     return F.when(as_member.isNotNull(), F.try_variant_get(as_element, "$[0]", "variant"))
 
 
+def repeated_members(body: str) -> Column:
+    """``(status, candidates)`` of an object that repeats a member name; the last value of each name holds.
+
+    VARIANT refuses such objects, so they are read with a fixed schema, which
+    keeps candidates as text until each is read in turn.  NULL if the body is
+    not exactly one object.
+    """
+    text = F.col(body)
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "ARRAY<STRUCT<status VARIANT, candidates ARRAY<STRING>>>")
+    as_member = F.from_json(F.concat(F.lit('{"b":'), text, F.lit("}")), "b STRING")["b"]
+    fields = "formatted_address VARIANT, lat VARIANT, lon VARIANT, precision VARIANT, partial VARIANT"
+
+    def typed(c: Column) -> Column:
+        e = F.from_json(c, fields)
+        return F.struct(text_member(e["formatted_address"], "$").alias("formatted_address"), number_member(e["lat"], "$").alias("lat"),
+                        number_member(e["lon"], "$").alias("lon"), text_member(e["precision"], "$").alias("precision"),
+                        boolean_member(e["partial"], "$").alias("partial"))
+
+    one = F.when((F.size(found) == 1) & as_member.isNotNull(), F.get(found, 0))
+    return F.struct(text_member(one["status"], "$").alias("status"), F.transform(one["candidates"], typed).alias("candidates"))
+
+
 def _member(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 

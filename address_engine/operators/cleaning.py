@@ -48,11 +48,6 @@ def only_rejected(df: DataFrame) -> DataFrame:
     return keep_rows(df, F.col("reject_reason").isNotNull())
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid and rejected rows of a validated frame, every row in exactly one."""
-    return only_valid(df), only_rejected(df)
-
-
 def with_address_key(df: DataFrame) -> DataFrame:
     """Add ``address_key``, the identity used to dedupe, skip known and append."""
     return df.withColumn("address_key", fx.address_key())

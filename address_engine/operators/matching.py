@@ -14,11 +14,11 @@ def with_reply(looked_up: DataFrame) -> DataFrame:
     A request without a recorded reply gets status ``error`` and no
     candidates, so the next run retries it.
     """
-    v = rx.parsed("body")
+    v, again = rx.parsed("body"), rx.repeated_members("body")
     found = F.col("found")
     return looked_up.withColumns({
-        "status": F.when(found, rx.reply_status(v)).otherwise(F.lit("error")),
-        "candidates": F.when(found, rx.reply_candidates(v)),
+        "status": F.when(found & v.isNotNull(), rx.reply_status(v)).when(found, again["status"]).otherwise(F.lit("error")),
+        "candidates": F.when(found & v.isNotNull(), rx.reply_candidates(v)).when(found, again["candidates"]),
     })
 
 
@@ -51,7 +51,11 @@ def accept_matches(looked_up: DataFrame, precisions=rx.DEFAULT_PRECISIONS,
     is made inside each row's candidate array, so it needs no shuffle and no
     window over a possibly skewed key.
     """
-    d = with_reply(looked_up)
+    return chosen_matches(with_reply(looked_up), precisions, keep)
+
+
+def chosen_matches(d: DataFrame, precisions=rx.DEFAULT_PRECISIONS, keep: tuple[str, ...] = ("address_key",)) -> DataFrame:
+    """``accept_matches`` for rows that already have their ``status`` and ``candidates``."""
     best = rx.best_candidate(F.col("status"), F.col("candidates"), precisions)
     chosen = d.select(*keep, best.alias("_b"))
     accepted = F.col("_b.outcome") == "accepted"
@@ -61,9 +65,3 @@ def accept_matches(looked_up: DataFrame, precisions=rx.DEFAULT_PRECISIONS,
         F.col("_b.pos").alias("pos"),
         *[F.when(accepted, F.col(f"_b.{f}")).alias(f) for f in ("formatted_address", "lat", "lon", "precision")],
     )
-
-
-def split_accepted(matched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected addresses, each address in exactly one."""
-    is_acc = F.col("outcome") == "accepted"
-    return matched.filter(is_acc), matched.filter(~is_acc)

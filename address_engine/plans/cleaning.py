@@ -13,6 +13,7 @@ from address_engine.operators import completion, dedup
 from address_engine.operators.geocoding import build_queries as add_queries
 from address_engine.plans import sql
 from address_engine.plans.common import keyed_rows, new_work_dir, save
+from address_engine.sources import sinks
 from address_engine.sources.tables import Tables
 
 FIELDS = ["street", "city", "postal_code", "country"]
@@ -30,10 +31,20 @@ SELECT source_id, loaded_at, street, city, postal_code, country FROM cleaned
 
 
 def validate_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw row, cleaned, with the first reason it cannot be geocoded (NULL if valid)."""
+    """Every raw row, cleaned, with the first reason it cannot be geocoded (NULL if valid).
+
+    Valid and rejected rows are saved as two outputs in the run's work folder.
+    """
+    valid, rejected = split_rows(spark, tables_dir)
+    return valid.unionByName(rejected)
+
+
+def split_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Valid and rejected rows, cleaned, both saved from one pass over the source; every row is in exactly one."""
     t = Tables(spark, tables_dir)
-    v = ops.validate_addresses(ops.clean_addresses(t.raw(), t.rules()))
-    return v.select("source_id", "loaded_at", *FIELDS, "reject_reason")
+    rows = ops.validate_addresses(ops.clean_addresses(t.raw(), t.rules())).select("source_id", "loaded_at", *FIELDS, "reject_reason")
+    return sinks.write_split(rows, posixpath.join(new_work_dir(spark, "validate_addresses"), "rows"),
+                             F.col("reject_reason").isNull(), ("valid", "rejected"))
 
 
 VALIDATE_ADDRESSES_SQL = sql.CLEANED_ROWS_NO_RESULTS + """
@@ -66,9 +77,17 @@ def distinct_addresses(spark: SparkSession, tables_dir: str, raw: DataFrame | No
     return dedup.dedupe_addresses(valid_keyed(spark, tables_dir, raw))
 
 
+def clean_source(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct valid addresses and rejected rows, both saved from one pass over the source."""
+    path = posixpath.join(new_work_dir(spark, "cleaning_run"), "summary")
+    addresses, rejected = sinks.write_split(dedup.summarize_rows(keyed_rows(spark, tables_dir)), path,
+                                            F.col("address_key").isNotNull(), ("addresses", "rejected"))
+    return dedup.distinct_from_summary(addresses), dedup.rejected_from_summary(rejected)
+
+
 def cleaning_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct valid addresses with their first source id and row count; no lookups."""
-    return distinct_addresses(spark, tables_dir)
+    return clean_source(spark, tables_dir)[0]
 
 
 CLEANING_RUN_SQL = sql.CLEANED_ROWS_NO_RESULTS + """
@@ -109,8 +128,7 @@ FROM filled GROUP BY street, city, postal_code, country
 
 def cleaning_run_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second output of a cleaning run: every rejected raw row with its reason."""
-    rows = keyed_rows(spark, tables_dir)
-    return clean_ops.only_rejected(rows).select("source_id", "loaded_at", *FIELDS, "reject_reason")
+    return clean_source(spark, tables_dir)[1]
 
 
 def pending_lookups(spark: SparkSession, tables_dir: str, raw: DataFrame | None = None) -> DataFrame:

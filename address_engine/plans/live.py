@@ -16,7 +16,7 @@ from address_engine.sources.tables import CleaningRules, path_exists
 def run_live_geocoding(raw: DataFrame, rules: CleaningRules, target: str, run_dir: str,
                        provider_factory: Callable[[], Callable[[str], str]], partitions: int, max_qps: float,
                        max_attempts: int = 4, backoff_s: float = 0.5, parts: int = 16,
-                       details: DataFrame | None = None) -> GeocodeRun:
+                       details: DataFrame | None = None, stored: str | None = None) -> GeocodeRun:
     """The whole algorithm with lookups sent to a live service.
 
     Only pending addresses (valid, distinct, not yet stored) are sent, each
@@ -27,7 +27,7 @@ def run_live_geocoding(raw: DataFrame, rules: CleaningRules, target: str, run_di
     the address is looked up again by the next run.
 
     ``details (query, details)``, if given, holds what the service is told
-    about a request beside its text.
+    about a request beside its text.  ``stored`` is as in ``run_geocoding``.
 
     Speculative execution would send some requests twice, so it must be off.
     """
@@ -52,4 +52,4 @@ def run_live_geocoding(raw: DataFrame, rules: CleaningRules, target: str, run_di
         return spark.read.parquet(*saved)
 
     empty = raw.sparkSession.createDataFrame([], "query string, body string, fetched_at timestamp")
-    return run_geocoding(raw, rules, empty, target, run_dir, lookup=lookup)
+    return run_geocoding(raw, rules, empty, target, run_dir, lookup=lookup, stored=stored)

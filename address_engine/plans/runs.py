@@ -1,8 +1,8 @@
-"""Jobs that run the geocoding algorithm against a working copy of the result table.
+"""Jobs that run the geocoding algorithm over a folder of tables.
 
-Each job copies the folder's ``geocoded_addresses`` into a new result table
-under the session's checkpoint folder, runs there and returns what the run
-appended or reports about it.  The input folder is never written.
+Each job reads the folder's ``geocoded_addresses`` in place, appends to a new
+table under the session's checkpoint folder and returns what the run appended
+or reports about it.  The input folder is never written.
 """
 
 from __future__ import annotations
@@ -21,28 +21,26 @@ from address_engine.plans import sql
 from address_engine.plans.common import new_work_dir
 from address_engine.plans.geocode_run import GeocodeRun, run_geocoding
 from address_engine.plans.results import repair_results
-from address_engine.sources import sinks, versioned
-from address_engine.sources.tables import Tables, read_results
+from address_engine.sources import versioned
+from address_engine.sources.tables import Tables, path_exists, read_results
 
 RESULT_FIELDS = [c for c in schemas.RESULT_COLUMNS if c != "geocoded_at"]
 CUTOFF_SCHEMA = "cutoff timestamp"
 DEFAULT_CUTOFF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def start_run(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
-    """A new work folder with a copy of the result table; returns (target, run_dir)."""
+def start_run(spark: SparkSession, job: str) -> tuple[str, str]:
+    """Folders for the new results and the saved tables of a run: (target, run_dir)."""
     work = new_work_dir(spark, job)
-    target = posixpath.join(work, "geocoded_addresses")
-    sinks.copy_table(spark, Tables(spark, tables_dir).path("geocoded_addresses"), target,
-                     schemas.GEOCODED_ADDRESSES)
-    return target, posixpath.join(work, "run")
+    return posixpath.join(work, "geocoded_addresses"), posixpath.join(work, "run")
 
 
 def run_on_tables(spark: SparkSession, tables_dir: str, job: str, raw: DataFrame | None = None,
                   **kwargs) -> GeocodeRun:
     t = Tables(spark, tables_dir)
-    target, run_dir = start_run(spark, tables_dir, job)
-    return run_geocoding(t.raw() if raw is None else raw, t.rules(), t.responses(), target, run_dir, **kwargs)
+    target, run_dir = start_run(spark, job)
+    return run_geocoding(t.raw() if raw is None else raw, t.rules(), t.responses(), target, run_dir,
+                         stored=t.path("geocoded_addresses"), **kwargs)
 
 
 def geocode_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +79,7 @@ UNION ALL SELECT 'final_keys', (SELECT count(DISTINCT address_key) FROM geocoded
 def append_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The result table after appending this run's accepted addresses, one row per key."""
     run = run_on_tables(spark, tables_dir, "append_results")
-    return dedup.distinct_results(read_results(spark, run.target)).select(*RESULT_FIELDS)
+    return dedup.distinct_results(run.results).select(*RESULT_FIELDS)
 
 
 APPEND_RESULTS_SQL = sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes() + """
@@ -96,7 +94,7 @@ SELECT address_key, street, city, postal_code, country, formatted_address, lat,
 
 
 def incremental_geocoding(raw: DataFrame, tables: Tables, target: str, run_dir: str, state_dir: str,
-                          default_cutoff: dt.datetime = DEFAULT_CUTOFF) -> GeocodeRun:
+                          default_cutoff: dt.datetime = DEFAULT_CUTOFF, stored: str | None = None) -> GeocodeRun:
     """Geocode only rows loaded after the recorded cutoff, then record the next one.
 
     The cutoff lives in a one-row table at ``state_dir``; the filter on
@@ -107,16 +105,16 @@ def incremental_geocoding(raw: DataFrame, tables: Tables, target: str, run_dir:
     version of the table, only after the append.
     """
     spark = raw.sparkSession
-    stored = versioned.read_current(spark, state_dir, CUTOFF_SCHEMA).agg(F.max("cutoff")).first()[0]
-    cutoff = F.lit(stored or default_cutoff)
+    recorded = versioned.read_current(spark, state_dir, CUTOFF_SCHEMA).agg(F.max("cutoff")).first()[0]
+    cutoff = F.lit(recorded or default_cutoff)
     until_path = posixpath.join(run_dir, "until")
-    if not sinks.path_exists(spark, posixpath.join(until_path, "_SUCCESS")):
+    if not path_exists(spark, posixpath.join(until_path, "_SUCCESS")):
         latest = raw.filter(F.col("loaded_at") > cutoff).agg(F.coalesce(F.max("loaded_at"), cutoff).alias("cutoff"))
         latest.write.mode("overwrite").parquet(until_path)
     until = spark.read.schema(CUTOFF_SCHEMA).parquet(until_path)
     last = F.lit(until.first()[0])
     fresh = raw.filter((F.col("loaded_at") > cutoff) & (F.col("loaded_at") <= last))
-    run = run_geocoding(fresh, tables.rules(), tables.responses(), target, run_dir)
+    run = run_geocoding(fresh, tables.rules(), tables.responses(), target, run_dir, stored=stored)
     versioned.write_version(until, state_dir)
     return run
 
@@ -124,9 +122,9 @@ def incremental_geocoding(raw: DataFrame, tables: Tables, target: str, run_dir:
 def incremental_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended by a run over rows loaded after 2024-04-01 00:00 UTC."""
     t = Tables(spark, tables_dir)
-    target, run_dir = start_run(spark, tables_dir, "incremental_geocode")
+    target, run_dir = start_run(spark, "incremental_geocode")
     state = posixpath.join(posixpath.dirname(run_dir), "cutoff")
-    return incremental_geocoding(t.raw(), t, target, run_dir, state).appended
+    return incremental_geocoding(t.raw(), t, target, run_dir, state, stored=t.path("geocoded_addresses")).appended
 
 
 INCREMENTAL_GEOCODE_SQL = (sql.CLEANED_ROWS + sql.REPLIES + sql.outcomes()).replace(
@@ -154,7 +152,7 @@ def geocode_after_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of distinct valid addresses per city that have coordinates after a run."""
     run = run_on_tables(spark, tables_dir, "match_rate_by_city")
-    stored = read_results(spark, run.target).select("address_key").distinct().withColumn("_geo", F.lit(1))
+    stored = run.results.select("address_key").distinct().withColumn("_geo", F.lit(1))
     flagged = run.distinct.join(stored, "address_key", "left")
     out = flagged.groupBy("city", "country").agg(
         F.count(F.lit(1)).alias("n_addresses"), F.count("_geo").alias("n_geocoded")

@@ -11,13 +11,13 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from address_engine import schemas
 from address_engine.sources import versioned
 
-# Rule tables are parameters, not data: they are read to the driver and
-# compiled into literal expressions.  This bound keeps that honest.
-MAX_RULE_ROWS = 10_000
+# Rule tables up to this size become literals of the plan; larger ones are joined.
+LITERAL_RULES = 1_000
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -67,21 +67,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Placeholder tokens and street-suffix expansions used by cleaning."""
+    """Placeholder tokens and street-suffix expansions used by cleaning.
 
-    placeholders: tuple[str, ...]
-    abbreviations: tuple[tuple[str, str], ...]
+    Small tables are held as values.  If either is larger, both stay tables,
+    ``tokens (token)`` and ``expansions (abbr, expansion)``, unique on their
+    first column, and never reach the driver.  Of several expansions of one
+    abbreviation the smallest holds.
+    """
+
+    placeholders: tuple[str, ...] = ()
+    abbreviations: tuple[tuple[str, str], ...] = ()
+    tokens: DataFrame | None = None
+    expansions: DataFrame | None = None
 
     @staticmethod
     def from_frames(placeholders: DataFrame, abbreviations: DataFrame) -> "CleaningRules":
-        tokens = [r[0] for r in placeholders.select("token").limit(MAX_RULE_ROWS + 1).collect()]
-        pairs = [(r[0], r[1]) for r in abbreviations.select("abbr", "expansion").limit(MAX_RULE_ROWS + 1).collect()]
-        if len(tokens) > MAX_RULE_ROWS or len(pairs) > MAX_RULE_ROWS:
-            raise ValueError("rule tables are limited to %d rows" % MAX_RULE_ROWS)
-        return CleaningRules(
-            placeholders=tuple(sorted({t for t in tokens if t is not None})),
-            abbreviations=tuple(sorted({(a, e) for a, e in pairs if a is not None and e is not None})),
-        )
+        tokens = placeholders.select("token").dropna().distinct()
+        expansions = abbreviations.dropna(subset=["abbr", "expansion"]).groupBy("abbr").agg(F.min("expansion").alias("expansion"))
+        few_tokens, few_pairs = (df.limit(LITERAL_RULES + 1).collect() for df in (tokens, expansions))
+        if max(len(few_tokens), len(few_pairs)) > LITERAL_RULES:
+            return CleaningRules(tokens=tokens, expansions=expansions)
+        return CleaningRules(tuple(sorted(r.token for r in few_tokens)), tuple(sorted((r.abbr, r.expansion) for r in few_pairs)))
 
 
 def read_rules(spark: SparkSession, tables_dir: str) -> CleaningRules:

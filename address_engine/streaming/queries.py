@@ -110,7 +110,8 @@ def start_late_drop_counts(rows: DataFrame, sink: str, checkpoint: str, delay: s
 # -- continuous geocoding ---------------------------------------------------
 
 def start_geocoding(rows: DataFrame, rules: CleaningRules, responses: DataFrame, target: str, runs_dir: str,
-                    checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                    checkpoint: str, available_now: bool = True, interval: str = "1 minute",
+                    stored: str | None = None) -> StreamingQuery:
     """Geocode each micro-batch of source rows and append accepted matches.
 
     Each batch is one geocoding run with its saved tables in
@@ -122,7 +123,7 @@ def start_geocoding(rows: DataFrame, rules: CleaningRules, responses: DataFrame,
     from address_engine.plans.geocode_run import run_geocoding
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        run_geocoding(batch, rules, responses, target, posixpath.join(runs_dir, f"batch={batch_id:010d}"))
+        run_geocoding(batch, rules, responses, target, posixpath.join(runs_dir, f"batch={batch_id:010d}"), stored=stored)
 
     w = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, interval).start()

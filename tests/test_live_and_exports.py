@@ -71,8 +71,9 @@ def test_live_run_matches_recorded_run(spark, odd_dir, tmp_path):
             raise geocoding.RetryableError("no reply")
         return lookup
 
-    target, run_dir = runs.start_run(spark, odd_dir, "test_live")
-    run = run_live_geocoding(t.raw(), t.rules(), target, run_dir, replay, 4, 1e6, max_attempts=2, backoff_s=0.0)
+    target, run_dir = runs.start_run(spark, "test_live")
+    run = run_live_geocoding(t.raw(), t.rules(), target, run_dir, replay, 4, 1e6, max_attempts=2, backoff_s=0.0,
+                             stored=t.path("geocoded_addresses"))
     assert run.replies.groupBy("address_key").count().filter("count > 1").count() == 0
     stored = read_results(spark, odd_dir.replace("odd", "odd") + "/geocoded_addresses.parquet")
     assert run.replies.join(stored, "address_key", "left_semi").count() == 0
@@ -81,16 +82,16 @@ def test_live_run_matches_recorded_run(spark, odd_dir, tmp_path):
 
 def test_restart_after_partial_append_appends_each_key_once(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    target, run_dir = runs.start_run(spark, odd_dir, "test_resume")
-    before = read_results(spark, target).count()
-    first = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir, stop_after="staged")
+    target, run_dir = runs.start_run(spark, "test_resume")
+    known = t.path("geocoded_addresses")
+    first = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir, stop_after="staged", stored=known)
     sinks.append_results(first.staged.filter(F.col("address_key") < "8"), target)
-    again = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir)
+    again = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir, stored=known)
     after = read_results(spark, target)
-    assert after.count() == before + again.staged.count()
+    assert after.count() == again.staged.count()
     assert sorted(rows_of_spark(again.appended)) == sorted(rows_of_spark(runs.geocode_run(spark, odd_dir)))
     # A second run on the same inputs appends nothing.
-    rerun = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir + "-second")
+    rerun = run_geocoding(t.raw(), t.rules(), t.responses(), target, run_dir + "-second", stored=known)
     assert rerun.staged.count() == 0 and read_results(spark, target).count() == after.count()
 
 
@@ -121,6 +122,7 @@ def test_export_replaces_previous_and_keeps_null_country(spark, odd_dir, tmp_pat
     export_by_country(res.limit(5), path)
     out = export_by_country(res, path)
     assert out.count() == res.select("address_key").distinct().count()
+    assert spark.read.parquet(path).count() == out.count()  # whoever reads the folder finds the new export only
     current = versioned.current_path(spark, path)
     assert current.endswith("2")
     folders = [d for d in os.listdir(current) if d.startswith("country=")]

@@ -26,7 +26,7 @@ def test_restarted_run_leaves_later_rows_to_the_next(spark, sf_dir, tmp_path):
     t = Tables(spark, sf_dir)
     day = dt.datetime(2024, 5, 15, tzinfo=dt.timezone.utc)
     early = t.raw().filter(F.col("loaded_at") <= F.lit(day))
-    target, run_dir = runs.start_run(spark, sf_dir, "restart")
+    target, run_dir = runs.start_run(spark, "restart")
     state = str(tmp_path / "cutoff")
     real, calls = runs.versioned.write_version, []
 
@@ -44,7 +44,7 @@ def test_restarted_run_leaves_later_rows_to_the_next(spark, sf_dir, tmp_path):
     recorded = versioned.read_current(spark, state, runs.CUTOFF_SCHEMA).first()[0]
     assert recorded == early.agg(F.max("loaded_at")).first()[0]
     runs.incremental_geocoding(t.raw(), t, target, run_dir + "-next", state)
-    whole, whole_dir = runs.start_run(spark, sf_dir, "whole")
+    whole, whole_dir = runs.start_run(spark, "whole")
     runs.incremental_geocoding(t.raw(), t, whole, whole_dir, str(tmp_path / "other"))
     got, want = (set(r[0] for r in read_results(spark, x).select("address_key").collect()) for x in (target, whole))
     assert got == want
