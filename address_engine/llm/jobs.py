@@ -115,9 +115,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A toxicity score of every document; a quarter of the documents is held out."""
+    """A toxicity score of every document and the places of its toxic passages; a quarter of the documents is held out."""
     out = toxicity.score_toxicity(read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels"), ~held_out(4, 2))
-    return out.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    places = F.transform("spans", lambda s: F.concat_ws(":", s["start"].cast("string"), s["end"].cast("string")))
+    return out.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+                      F.array_join(places, ",").alias("spans"))
 
 
 def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:

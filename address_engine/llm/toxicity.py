@@ -41,7 +41,6 @@ MIN_EVIDENCE = 15.0
 # A suspect is more than this many times as frequent in the text of toxic documents as in that of clean ones.
 MIN_LIFT = 10
 SHORTEST, LONGEST = 4, 8  # letters of a stem
-MAX_LEXICON = 10_000
 SEQUENCE = 64
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _LOWER = {c: c + 32 for c in range(65, 91)}
@@ -181,9 +180,12 @@ def train(x: np.ndarray, y: np.ndarray, n_words: int, steps: int = 60, rate: flo
     return Field(start, pair, word)
 
 
-def fit(sample: DataFrame, max_sequences: int = 2_000) -> tuple[dict[str, int], Field]:
-    """Lexicon (stem to number, from 1) and field, learned from ``sample (t, y)``."""
-    found = suspects(sample).orderBy(F.desc("toxic"), "stem").limit(MAX_LEXICON).collect()
+def fit(sample: DataFrame, max_sequences: int) -> tuple[dict[str, int], Field]:
+    """Lexicon (stem to number, from 1) and field, learned from ``sample (t, y)``.
+
+    All suspect stems enter the lexicon; the bounded sample bounds their number.
+    """
+    found = suspects(sample).collect()
     kept = distinctive({r.stem: (r.toxic, r.clean) for r in found})
     stems = {w: k for k, w in enumerate(sorted(kept), 1)}
     if not stems:
@@ -226,17 +228,20 @@ def calibrate(e: np.ndarray, y: np.ndarray, weight: np.ndarray, steps: int = 50,
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, label: str = "toxic", id_col: str = "doc_id",
-                   text_col: str = "text", max_labelled: int = 4_000) -> DataFrame:
+                   text_col: str = "text", max_labelled: int = 4_000, max_sequences: int = 2_000) -> DataFrame:
     """``(id, score, spans)`` for every row; ``spans`` holds the code points of toxic passages, end exclusive.
 
     ``usable`` selects the rows of ``labels`` that may be learned from; at most
-    ``max_labelled`` of each class are.
+    ``max_labelled`` of each class are.  The field is trained on at most
+    ``max_sequences`` runs of words from their texts, half of them with suspect
+    words.  A NULL or empty text scores as one without suspect words, and rows
+    that repeat an id, or have none, are scored one by one.
     """
     work = work_path(docs, "toxicity")
     chosen = saved(bounded_labels(labels, label, usable, max_labelled, id_col), work, "labels")
     texts = docs.select(F.col(id_col).alias("i"), F.col(text_col).alias("t")).join(F.broadcast(chosen), "i")
     sample = saved(texts.select("t", "y"), work, "sample")
-    stems, field = fit(sample)
+    stems, field = fit(sample, max_sequences)
 
     def marked(raw: bytes | None, lexicon: Lexicon) -> tuple[list[int], list[float]]:
         numbers = lexicon.numbers(raw)

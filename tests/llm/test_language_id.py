@@ -16,11 +16,11 @@ def ways(word, pieces):
 
 
 def test_forward_and_backward_sum_all_segmentations():
-    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba"]
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"aba", b"abababab", b"babababab", b" babbababa", b"babababababab"]
     rng = np.random.default_rng(3)
     table = rng.random((len(pieces), 2))
     table /= table.sum(axis=0)
-    words = [b"a", b"abab", b"", b"babba", b"ab"]
+    words = [b"a", b"abab", b"", b"babba", b"babbabababababab"]
     each = li.Segmentations(words, li.Vocabulary(pieces), table)
     got = each.log_probability()
     times, expected = np.array([3, 1, 4, 2, 5]), np.zeros(len(pieces))
@@ -34,6 +34,29 @@ def test_forward_and_backward_sum_all_segmentations():
     assert each.expected_counts(times, len(pieces)) == pytest.approx(expected)
 
 
+def test_long_words_are_scored_whole():
+    """Words far beyond the range of floating-point numbers, against sums of logarithms; all pieces of the file are known."""
+    vocabulary = li.read_vocabulary()
+    assert max(map(len, vocabulary)) == 33 and len(vocabulary) > 39_000
+    rng = np.random.default_rng(4)
+    table = rng.random((len(vocabulary), 2)) ** 8
+    table /= table.sum(axis=0)
+    index = {p: k for k, p in enumerate(vocabulary)}
+    words = [b"internationalization" * 150, "größenordnungen".encode() * 9, b"responsibilities", b"qqqq" * 700]
+    each = li.Segmentations(words, li.Vocabulary(vocabulary), table)
+    for w, got in zip(words, each.log_probability()):
+        w = b" " + w
+        alpha = np.full((len(w) + 1, 2), -np.inf)
+        alpha[0] = 0
+        for t in range(1, len(w) + 1):
+            for n in range(1, min(t, 33) + 1):
+                if (k := index.get(w[t - n: t])) is not None:
+                    alpha[t] = np.logaddexp(alpha[t], alpha[t - n] + np.log(table[k]))
+        assert got == pytest.approx(alpha[-1])
+    counts = each.expected_counts(np.ones(4), len(vocabulary))
+    assert (counts * [len(p) for p in vocabulary]).sum() == pytest.approx(sum(len(w) + 1 for w in words))
+
+
 def test_identify_odd_rows(spark):
     # Sentences made up for this test.
     rows = [(k, t, lang, k) for k, (t, lang) in enumerate(
