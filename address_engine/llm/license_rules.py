@@ -1,8 +1,8 @@
 """Signature rules for licence notices, over lower-case terms with single spaces.
 
 Every licence below gives rules for the ways in which it is named: an SPDX
-tag, a grant ("licensed under the ..."), a reference ("see the ...") and a
-plain mention.  Wordings that need no name follow as single rules.
+tag, a declaration ("License: MIT"), a grant ("licensed under the ..."), a
+reference ("see the ...") and a plain mention.  Wordings that need no name follow as single rules.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ class Rule:
 
 # A text without any of these is not looked at.  Each rule's pattern needs one of them.
 GATES = ["licen", " cc ", "reserved", "copyright", "public domain", "spdx", "permission is", "permission to use",
-         "redistribution", "warranty", "copyleft", "gpl", "creativecommons"]
+         "redistribution", "warranty", "copyleft", "gpl", "creativecommons", " bsd "]
 
 # Plain phrases, each counted at every place where its words follow each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -103,6 +103,9 @@ LICENSES = [
 # Ways to name a licence: kind, priority, relevance and the terms around the name.
 FORMS = [
     ("tag", 1, 1.0, "spdx licen[cs]e identifier {spdx}"),
+    ("declared", 2, 0.9, "licen[cs]ed?(?: under)?(?: the)? {spdx}"),
+    # The second of two, which must not hide the first: "dual licensed under MIT or Apache-2.0".
+    ("choice", 3, 0.9, "licen[cs]ed under(?: \\S+){{1,4}} or {spdx}"),
     ("grant", 2, 0.95, "(?:licen[cs]ed|released|distributed|available|published|provided) under(?: the)?(?: terms of)?(?: the)? {name}"),
     ("reference", 3, 0.8, "(?:see|subject to|terms of|conditions of|copy of)(?: the)? {name}"),
     ("mention", 4, 0.6, "{name}"),
@@ -118,6 +121,12 @@ WORDINGS = [
      "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl-family", "free software", 0.8, "copyleft free software|free software under the gpl"),
     ("gpl-family", "gpl", 0.6, "gpl(?: v ?[123])?"),
+    ("gpl-2.0", "gpl", 0.7, "gplv2|gpl 2 0|gnu gpl 2"),
+    ("gpl-3.0", "gpl", 0.7, "gplv3|gpl 3 0|gnu gpl 3"),
+    ("gpl-2.0", "either version 2", 0.95, "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3.0", "either version 3", 0.95, "gnu general public license as published by the free software foundation either version 3"),
+    ("bsd-2-clause", "bsd 2 clause", 0.7, "bsd 2 clause"),
+    ("bsd-3-clause", "bsd 3 clause", 0.7, "bsd 3 clause"),
     ("public-domain", "public domain", 0.8, "(?:released into|dedicated to|placed in) the public domain"),
     ("public-domain", "public domain", 0.5, "public domain"),
     ("proprietary", "confidential", 0.7, "confidential and proprietary (?:information )?all rights reserved"),
@@ -137,6 +146,7 @@ def all_rules() -> list[Rule]:
     for label, keyword, spdx, name in LICENSES:
         for kind, priority, relevance, around in FORMS:
             # A short identifier is only telling beside the word for a tag.
-            rules.append(Rule(priority, label, "spdx" if kind == "tag" else keyword,
+            word = {"tag": "spdx", "declared": spdx.split()[0], "choice": f"or {spdx.split()[0]}"}.get(kind, keyword)
+            rules.append(Rule(priority, label, word,
                               around.format(spdx=spdx, name=name), relevance, kind))
     return rules + [Rule(5, label, keyword, pattern, relevance, "wording") for label, keyword, relevance, pattern in WORDINGS]

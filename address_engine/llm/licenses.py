@@ -8,7 +8,8 @@ word whether its expression runs.
 
 Detections often overlap: "Apache License, Version 2.0" also holds the name
 of the family.  They are ordered by start, longest first and then by the
-rules' priority; one whose words all lie inside an earlier one is suppressed.
+rules' priority; one whose words all lie inside an earlier one of the same
+or a better priority is suppressed, so a general notice never hides a name in it.
 Suppressed detections stay in the result with a flag.
 
 NULL and empty texts have no detections.  Rows are judged one by one, so
@@ -62,14 +63,17 @@ def detections(norm: Column, rules: list[Rule]) -> Column:
                     & F.regexp_like(norm, F.concat(F.lit(" (?:"), r["pattern"], F.lit(") "))))
     ordered = F.sort_array(F.flatten(F.transform(hits, places)))
     fields = "first:int,last:int,label:string,kind:string,relevance:double,suppressed:boolean"
-    start = F.struct(F.lit(-1).alias("reach"), F.array().cast(f"array<struct<{fields}>>").alias("out"))
+    # For each priority, how far detections of that or a better one reach.
+    reach = F.array_repeat(F.lit(-1), max(r.priority for r in rules) + 1)
+
+    start = F.struct(reach.alias("reach"), F.array().cast(f"array<struct<{fields}>>").alias("out"))
 
     def step(acc, d):
         last = -d["minus_last"]
         one = F.struct(d["first"].alias("first"), last.alias("last"), d["label"].alias("label"), d["kind"].alias("kind"),
-                       d["relevance"].alias("relevance"), (last <= acc["reach"]).alias("suppressed"))
-        return F.struct(F.greatest(acc["reach"], last).alias("reach"),
-                        F.concat(acc["out"], F.array(one).cast(f"array<struct<{fields}>>")).alias("out"))
+                       d["relevance"].alias("relevance"), (last <= F.get(acc["reach"], d["priority"])).alias("suppressed"))
+        further = F.transform(acc["reach"], lambda r, p: F.when(p >= d["priority"], F.greatest(r, last)).otherwise(r))
+        return F.struct(further.alias("reach"), F.concat(acc["out"], F.array(one).cast(f"array<struct<{fields}>>")).alias("out"))
 
     found = F.aggregate(ordered, start, step, lambda acc: acc["out"])
     gate = F.lit(False)
