@@ -25,8 +25,8 @@ def completed(distinct: DataFrame) -> DataFrame:
     return rows.select(*distinct.columns, fx.address_key().alias("completed_key"))
 
 
-def merged(rows: DataFrame) -> DataFrame:
-    """One row per completed address with the source rows and addresses behind it."""
-    return rows.groupBy(F.col("completed_key").alias("address_key"), *ADDRESS_FIELDS).agg(
+def merged(rows: DataFrame, key: str = "completed_key") -> DataFrame:
+    """One row per changed address, named by ``key``, with the source rows and addresses behind it."""
+    return rows.groupBy(F.col(key).alias("address_key"), *ADDRESS_FIELDS).agg(
         F.min("first_source_id").alias("first_source_id"), F.sum("n_source_rows").alias("n_source_rows"),
         F.count(F.lit(1)).alias("n_addresses"))

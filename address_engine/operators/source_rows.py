@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from address_engine import schemas
@@ -44,6 +44,23 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     ).select(*rows.columns)
 
 
+def address_periods(keyed: DataFrame) -> DataFrame:
+    """Successive addresses of every stop: ``(source_id, valid_from, valid_to, address_key)``.
+
+    ``keyed`` has ``source_id``, ``loaded_at`` and ``address_key``, NULL if the
+    address was rejected.  Copies of a version count once and are dropped before
+    the shuffle.  Versions in a row with one key are one period; the last period
+    of a stop has no end.
+    """
+    versions = keyed.groupBy("source_id", "loaded_at").agg(F.min("address_key").alias("address_key"))
+    order = Window.partitionBy("source_id").orderBy("loaded_at")
+    before = F.lag(F.struct("address_key")).over(order)
+    starts = versions.withColumn("_before", before).filter(
+        F.col("_before").isNull() | ~F.col("address_key").eqNullSafe(F.col("_before.address_key")))
+    return starts.select("source_id", F.col("loaded_at").alias("valid_from"),
+                         F.lead("loaded_at").over(order).alias("valid_to"), "address_key")
+
+
 def per_hour(raw: DataFrame) -> DataFrame:
     """Rows and distinct source ids per UTC hour of creation."""
     return raw.groupBy(tf.utc_hour("created_at").alias("hour")).agg(

@@ -13,7 +13,7 @@ from address_engine.operators import cleaning as clean_ops
 from address_engine.operators import dedup, source_rows
 from address_engine.operators.joins import lookup_join
 from address_engine.plans import sql
-from address_engine.plans.common import new_work_dir
+from address_engine.plans.common import new_work_dir, save
 from address_engine.sources import versioned
 from address_engine.sources.tables import Tables
 
@@ -148,6 +148,31 @@ FROM keyed k LEFT JOIN coords c USING (address_key)
 """
 
 
+def stop_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address a stop has had, with the period it applied and its stored coordinates.
+
+    The history is saved as a table in the run's work folder, for later reports.
+    """
+    t = Tables(spark, tables_dir)
+    rules = t.rules()
+    periods = source_rows.address_periods(clean_ops.keyed_rows(t.raw(), rules).select("source_id", "loaded_at", "address_key"))
+    rows = attach(periods, t.results(), sampled_hot_keys(t.raw(), rules)).select(
+        "source_id", "valid_from", "valid_to", "address_key", "formatted_address", "lat", "lon")
+    return save(rows, posixpath.join(new_work_dir(spark, "stop_address_history"), "history"))
+
+
+STOP_ADDRESS_HISTORY_SQL = sql.CLEANED_ROWS_NO_RESULTS + _COORDS + """,
+versions AS (SELECT DISTINCT source_id, loaded_at, address_key FROM keyed),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR address_key IS DISTINCT FROM lag(address_key) OVER w AS starts
+  FROM versions WINDOW w AS (PARTITION BY source_id ORDER BY loaded_at)
+)
+SELECT h.source_id, h.loaded_at AS valid_from, lead(h.loaded_at) OVER (PARTITION BY h.source_id ORDER BY h.loaded_at) AS valid_to,
+       h.address_key, c.formatted_address, c.lat, c.lon
+FROM changes h LEFT JOIN coords c USING (address_key) WHERE h.starts
+"""
+
+
 def intake_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source rows and distinct source ids per UTC hour of creation."""
     return source_rows.per_hour(Tables(spark, tables_dir).raw())
