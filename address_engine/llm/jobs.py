@@ -62,7 +62,7 @@ def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of personal data and of terms that disclose it, for every document."""
+    """Places of personal data and of terms that disclose it, for every document, and whether each is generalised or removed."""
     found = privacy.find_personal_data(read(spark, tables_dir, "documents"))
     names = F.array(*[F.lit(k) for k in [*privacy.KINDS, privacy.TERM]])
 
@@ -75,7 +75,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda s: s["kind"] < len(privacy.KINDS))
     return found.select(F.col("i").alias("doc_id"), *[count(r).alias(f"n_{k}") for r, k in enumerate(privacy.KINDS)],
-                        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+                        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+                        F.array_join(F.transform("spans", lambda s: s["action"]), ",").alias("actions"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

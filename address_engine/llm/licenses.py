@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from address_engine.llm.license_rules import GATES, PHRASES, Rule, all_rules
-from address_engine.llm.text import ascii_lower, let
+from address_engine.llm.text import ascii_lower, let, running
 
 _OPEN, _CLOSE = "\x01", "\x02"  # mark the ends of a match; no term holds control characters
 _RULE_TYPE = "array<struct<priority:int,label:string,keyword:string,pattern:string,relevance:double,kind:string>>"
@@ -63,19 +63,20 @@ def detections(norm: Column, rules: list[Rule]) -> Column:
                     & F.regexp_like(norm, F.concat(F.lit(" (?:"), r["pattern"], F.lit(") "))))
     ordered = F.sort_array(F.flatten(F.transform(hits, places)))
     fields = "first:int,last:int,label:string,kind:string,relevance:double,suppressed:boolean"
-    # For each priority, how far detections of that or a better one reach.
-    reach = F.array_repeat(F.lit(-1), max(r.priority for r in rules) + 1)
-
-    start = F.struct(reach.alias("reach"), F.array().cast(f"array<struct<{fields}>>").alias("out"))
-
-    def step(acc, d):
-        last = -d["minus_last"]
-        one = F.struct(d["first"].alias("first"), last.alias("last"), d["label"].alias("label"), d["kind"].alias("kind"),
-                       d["relevance"].alias("relevance"), (last <= F.get(acc["reach"], d["priority"])).alias("suppressed"))
-        further = F.transform(acc["reach"], lambda r, p: F.when(p >= d["priority"], F.greatest(r, last)).otherwise(r))
-        return F.struct(further.alias("reach"), F.concat(acc["out"], F.array(one).cast(f"array<struct<{fields}>>")).alias("out"))
-
-    found = F.aggregate(ordered, start, step, lambda acc: acc["out"])
+    priorities = sorted({r.priority for r in rules})
+
+    def judged(found):
+        # For each priority, how far the detections of that or a better one reach before every place.
+        reach = F.array(*[running(F.transform(found, lambda d: F.when(d["priority"] <= p, -d["minus_last"]).otherwise(-1)),
+                                  F.greatest, F.lit(-1)) for p in priorities])
+        rank = F.array(*map(F.lit, priorities))
+        return let(reach, lambda far: F.transform(found, lambda d, k: F.struct(
+            d["first"].alias("first"), (-d["minus_last"]).alias("last"), d["label"].alias("label"), d["kind"].alias("kind"),
+            d["relevance"].alias("relevance"),
+            (-d["minus_last"] <= F.get(F.get(far, F.array_position(rank, d["priority"]).cast("int") - 1), k)).alias("suppressed"))))
+
+    found = F.when(F.size(ordered) == 0, F.array().cast(f"array<struct<{fields}>>")).otherwise(
+        let(ordered, judged).cast(f"array<struct<{fields}>>"))
     gate = F.lit(False)
     for word in GATES:
         gate = gate | F.contains(norm, F.lit(word))

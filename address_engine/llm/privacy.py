@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.llm.text import ascii_lower, let, membership, saved, small_side, terms, work_path
+from address_engine.llm.text import ascii_lower, let, membership, running, saved, small_side, terms, work_path
 
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
@@ -79,20 +79,14 @@ def located(text: Column, pattern: str, keep=lambda value: F.lit(True), around:
 
     def place(found):
         def walk(pieces):
-            each = F.transform(found, lambda m, k: F.struct(
-                m.alias("value"), F.get(pieces, k).alias("before"), F.get(pieces, k + 1).alias("after")))
-            start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-
-            def step(acc, x):
-                first = acc["at"] + F.length(x["before"])
-                last = first + F.length(x["value"])
-                one = F.struct(first.alias("start"), last.alias("end"), x["value"].alias("value"),
-                               F.right(x["before"], F.lit(around)).alias("before"),
-                               F.left(x["after"], F.lit(around)).alias("after"))
-                return F.struct(last.alias("at"), F.when(
-                    keep(x["value"]), F.concat(acc["out"], F.array(one).cast(kind))).otherwise(acc["out"]).alias("out"))
-
-            return F.aggregate(each, start, step, lambda acc: acc["out"])
+            # A match starts after all matches and pieces before it.
+            lengths = F.transform(found, lambda m, k: F.length(F.get(pieces, k)) + F.length(m))
+            each = let(running(lengths, lambda a, b: a + b, F.lit(0)), lambda before: F.transform(found, lambda m, k: F.struct(
+                (F.get(before, k) + F.length(F.get(pieces, k))).alias("start"),
+                (F.get(before, k) + F.length(F.get(pieces, k)) + F.length(m)).alias("end"), m.alias("value"),
+                F.right(F.get(pieces, k), F.lit(around)).alias("before"),
+                F.left(F.get(pieces, k + 1), F.lit(around)).alias("after"))))
+            return F.filter(each, lambda x: keep(x["value"])).cast(kind)
 
         return F.when(F.size(found) == 0, F.array().cast(kind)).otherwise(let(F.split(text, pattern), walk))
 
@@ -197,13 +191,17 @@ def sanitised(text: Column, spans: Column) -> Column:
     """
     names = F.array(*[F.lit(f"[{k}]") for k in [*KINDS, TERM]])
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), (-s["end"]).alias("end"),
+        s["start"].alias("start"), (-s["end"]).alias("minus_end"),
         F.when(s["action"] == "remove", "").otherwise(F.get(names, s["kind"])).alias("by"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(acc, s):
-        fresh = s["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], -s["end"]).alias("at"), F.when(fresh, F.concat(
-            acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), s["by"])).otherwise(acc["out"]).alias("out"))
+    def cut(s):
+        def pieces(reached):
+            # What stands between the furthest end so far and a span that starts beyond it.
+            return F.transform(s, lambda x, k: F.when(x["start"] >= F.get(reached, k), F.concat(
+                F.substring(text, F.get(reached, k) + 1, x["start"] - F.get(reached, k)), x["by"])).otherwise(""))
+
+        ends = F.transform(s, lambda x: -x["minus_end"])
+        rest = F.substring(text, F.greatest(F.coalesce(F.array_max(ends), F.lit(0)), F.lit(0)) + 1, F.length(text))
+        return F.concat(F.array_join(let(running(ends, F.greatest, F.lit(0)), pieces), ""), rest)
 
-    return F.aggregate(ordered, start, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
+    return let(ordered, cut)

@@ -34,6 +34,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+# Running totals are taken within blocks of this many elements, then over the blocks.
+BLOCK = 64
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], zero: Column, levels: int = 2) -> Column:
+    """For every element, ``combine`` of all elements before it, starting with ``zero``.
+
+    Spark's ``aggregate`` would copy the result so far at each step.  Here every
+    element adds up its own block and what the blocks before it come to, so
+    the time grows with the length, for up to a million elements and more.
+    ``combine`` must be associative, with ``zero`` as its neutral element.
+    """
+    def within(v, first, n):
+        steps = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, zero, lambda acc, i: combine(acc, F.get(v, first + i - 1)))
+
+    def each(v):
+        if levels == 0:
+            return F.transform(v, lambda x, k: within(v, F.lit(0), k))
+        starts = F.when(F.size(v) > 0, F.sequence(F.lit(0), F.size(v) - 1, F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        blocks = F.transform(starts, lambda s: within(v, s, F.least(F.size(v) - s, F.lit(BLOCK))))
+        return let(running(blocks, combine, zero, levels - 1), lambda before: F.transform(v, lambda x, k: combine(
+            F.get(before, F.floor(k / BLOCK).cast("int")), within(v, k - k % BLOCK, k % BLOCK))))
+
+    return let(values, each)
+
+
 def split_words(text: Column, separator: str) -> Column:
     """The words of ``text`` between separators, without empty ones.
 
