@@ -9,8 +9,8 @@ A fingerprint is linked to every other one that differs in at most
    in at least one block, so only those sharing a block's bucket are compared.
 3. In a bucket, bit ``b`` of all fingerprints is stored together, 64 to a
    machine word.  Differences to many fingerprints at once are added up in
-   bitwise carry-save counters, and a block of comparisons is abandoned once
-   every distance in it is above ``max_bits``.
+   bitwise carry-save counters, and a block of 64 fingerprints is abandoned
+   once every distance in it is above ``max_bits``.
 4. A bucket returns each linked fingerprint with one representative, never its
    pairs.  The representatives' graph is contracted to components.
 
@@ -78,20 +78,30 @@ def fingerprints(shingle: int):
     return compute
 
 
-def neighbours(values: np.ndarray, queries: np.ndarray, max_bits: int) -> np.ndarray:
-    """Bit matrix ``[query, value // 64]`` of the values within ``max_bits`` of each query."""
+def neighbours(values: np.ndarray, queries: np.ndarray, max_bits: int, own: int | None = None) -> np.ndarray:
+    """Bit matrix ``[query, value // 64]`` of the values within ``max_bits`` of each query.
+
+    Queries taken from ``values`` at place ``own`` on are not compared with
+    themselves, which would keep every one of their blocks open to the last bit.
+    """
     n_words = -(-len(values) // 64)
     bits = np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     padded = np.zeros((64, n_words * 64), dtype=np.uint8)
     padded[:, : len(values)] = bits.T
     planes = np.packbits(padded, axis=1, bitorder="little").view("<u8")
     full = np.uint64(0xFFFFFFFFFFFFFFFF)
-    shape = (len(queries), n_words)
-    counters = [np.zeros(shape, dtype=np.uint64) for _ in range(max_bits.bit_length())]
-    over = np.zeros(shape, dtype=np.uint64)
+    over = np.zeros((len(queries), n_words), dtype=np.uint64)
+    if len(values) % 64:
+        over[:, -1] = ~np.uint64((1 << len(values) % 64) - 1)
+    if own is not None:
+        at = own + np.arange(len(queries))
+        over[np.arange(len(queries)), at // 64] |= np.uint64(1) << (at % 64).astype(np.uint64)
+    counters = [np.zeros_like(over) for _ in range(max_bits.bit_length())]
+    near = np.zeros_like(over)
+    still = np.arange(n_words)  # blocks of 64 values in which some distance may still be small enough
 
     def too_far():
-        above, equal = over.copy(), np.full(shape, full)
+        above, equal = over.copy(), np.full_like(over, full)
         for k in reversed(range(len(counters))):
             if max_bits >> k & 1:
                 equal &= counters[k]
@@ -106,25 +116,24 @@ def neighbours(values: np.ndarray, queries: np.ndarray, max_bits: int) -> np.nda
         for c in counters:
             carry, c[...] = c & carry, c ^ carry
         over |= carry
-        if b % 8 == 7 and b > 16 and (far := too_far()).min() == full:
-            break
-    else:
-        far = too_far()
-    near = ~far
-    if len(values) % 64:
-        near[:, -1] &= np.uint64((1 << len(values) % 64) - 1)
+        if b % 8 == 7 and 16 < b < 63:
+            close = (too_far() != full).any(axis=0)
+            if not close.all():
+                still, planes, over, counters = still[close], planes[:, close], over[:, close], [c[:, close] for c in counters]
+                if not len(still):
+                    return near
+    near[:, still] = ~too_far()
     return near
 
 
 def representatives(values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The values with a link and, for each, the first value reachable through links."""
     n = len(values)
-    links = np.concatenate([neighbours(values, values[k: k + 256], max_bits) for k in range(0, n, 256)])
+    links = np.concatenate([neighbours(values, values[k: k + 256], max_bits, own=k) for k in range(0, n, 256)])
     root = np.full(n, -1)
     unseen = np.zeros(links.shape[1] * 64, dtype=bool)
     unseen[:n] = True
-    # A value is its own neighbour, so only rows with a second bit have links.
-    linked = np.flatnonzero(np.bitwise_count(links).sum(axis=1) > 1)
+    linked = np.flatnonzero(links.any(axis=1))
     for first in linked:
         if not unseen[first]:
             continue
