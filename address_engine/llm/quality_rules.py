@@ -133,11 +133,17 @@ def rejected_by(rules: list[Rule]) -> Column:
     return out
 
 
+def measured_places(docs: DataFrame, text_col: str) -> dict[str, int]:
+    """The place of every standard rule in the cascade, from what it takes to judge sampled texts by it."""
+    text = F.col(text_col)
+    measured = order_rules(some_rows(docs.select(text_col)), standard_rules(text_statistics(text, words_of(text))))
+    return {r.name: k for k, r in enumerate(measured)}
+
+
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that no standard rule rejects, unchanged."""
     text = F.col(text_col)
-    measured = order_rules(some_rows(docs.select(text_col)), standard_rules(text_statistics(text, words_of(text))))
-    place = {r.name: k for k, r in enumerate(measured)}
+    place = measured_places(docs, text_col)
 
     def verdict(words):  # the rules share one split of the text
         return rejected_by(sorted(standard_rules(text_statistics(text, words)), key=lambda r: place[r.name]))
@@ -146,14 +152,15 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, the statistics and ``rejected_by`` for every row of ``docs``."""
-    text = F.col("_t")
-    stats = let(words_of(text), lambda w: F.struct(*[c.alias(k) for k, c in text_statistics(text, w).items()]))
-
-    def counted(rows):
-        return rows.select(F.col("_i").alias(id_col), stats.alias("_s")).select(id_col, "_s.*")
+    """``id_col``, the statistics and ``rejected_by`` for every row of ``docs``.
 
+    Returning the statistics takes all of them; ``keep_good`` computes only
+    those that its verdicts need.
+    """
+    text = F.col("_t")
     rows = docs.select(F.col(id_col).alias("_i"), F.col(text_col).alias("_t"))
-    every = counted(rows)
+    place = measured_places(rows, "_t")
+    stats = let(words_of(text), lambda w: F.struct(*[c.alias(k) for k, c in text_statistics(text, w).items()]))
+    every = rows.select(F.col("_i").alias(id_col), stats.alias("_s")).select(id_col, "_s.*")
     rules = standard_rules({k: F.col(k) for k in every.columns if k != id_col})
-    return every.withColumn("rejected_by", rejected_by(order_rules(counted(some_rows(rows)), rules)))
+    return every.withColumn("rejected_by", rejected_by(sorted(rules, key=lambda r: place[r.name])))
