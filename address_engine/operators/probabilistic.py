@@ -15,6 +15,10 @@ over the counts of comparison patterns.  There are at most 4*3*3*3 = 108
 patterns, so each EM round works on a table of bounded size, whatever the
 number of pairs; the fitted weight of each pattern is joined back to the
 pairs by broadcast (108 rows at most).
+
+Pairs can be far more than addresses, so they are neither saved nor shuffled:
+everything compared travels with the addresses into their blocks, and the
+pairs are formed once to count the patterns and once to be scored.
 """
 
 from __future__ import annotations
@@ -24,41 +28,30 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.operators.linkage import street_blocks
+from address_engine.operators.linkage import block_pairs
 
 LEVELS = {"street": 4, "postal": 3, "country": 3, "place": 3}
 PATTERN_COLUMNS = [f"{k}_level" for k in LEVELS]
 
 
 def candidate_pairs(addresses: DataFrame) -> DataFrame:
-    """Distinct pairs ``key_a < key_b`` sharing a street block, with both sides' fields."""
-    cols = ["address_key", "street", "postal_code", "country"]
-    b = street_blocks(addresses.select(*cols, "city"))
-    block = ["city", "_lo", "_hi", "_side", "_text"]
-    a_side = b.select(*block, F.col("address_key").alias("key_a"))
-    b_side = b.select(*block, F.col("address_key").alias("key_b"))
-    pairs = a_side.join(b_side, block).filter(F.col("key_a") < F.col("key_b")).select("key_a", "key_b").distinct()
-    fields = addresses.select("address_key", "street", "postal_code", "country")
-    fa = fields.select(*[F.col(c).alias(f"a_{c}") for c in fields.columns])
-    fb = fields.select(*[F.col(c).alias(f"b_{c}") for c in fields.columns])
-    return pairs.join(fa, F.col("key_a") == F.col("a_address_key")).join(fb, F.col("key_b") == F.col("b_address_key"))
+    """Distinct pairs ``a_address_key < b_address_key`` sharing a street block, with both sides' fields and ``place_id``."""
+    return block_pairs(addresses.select("address_key", "street", "city", "postal_code", "country", "place_id"))
 
 
 def _three_way(a, b):
     return F.when(F.col(a).isNull() | F.col(b).isNull(), 1).when(F.col(a) == F.col(b), 0).otherwise(2)
 
 
-def comparison_vectors(pairs: DataFrame, places: DataFrame) -> DataFrame:
-    """Comparison levels of each pair; ``places`` maps ``address_key`` to a ``place_id``."""
+def comparison_vectors(pairs: DataFrame) -> DataFrame:
+    """Comparison levels of each pair; ``place_id`` is NULL for an address that is not stored."""
     lev = F.levenshtein("a_street", "b_street", 3)
     street = F.when(lev == 0, 0).when(lev == 1, 1).when(lev.between(2, 3), 2).otherwise(3)
-    pa = places.select(F.col("address_key").alias("key_a"), F.col("place_id").alias("a_place"))
-    pb = places.select(F.col("address_key").alias("key_b"), F.col("place_id").alias("b_place"))
-    j = pairs.join(pa, "key_a", "left").join(pb, "key_b", "left")
-    place = F.when(F.col("a_place").isNull() | F.col("b_place").isNull(), 2) \
-        .when(F.col("a_place") == F.col("b_place"), 0).otherwise(1)
-    return j.select(
-        "key_a", "key_b", street.alias("street_level"), _three_way("a_postal_code", "b_postal_code").alias("postal_level"),
+    place = F.when(F.col("a_place_id").isNull() | F.col("b_place_id").isNull(), 2) \
+        .when(F.col("a_place_id") == F.col("b_place_id"), 0).otherwise(1)
+    return pairs.select(
+        F.col("a_address_key").alias("key_a"), F.col("b_address_key").alias("key_b"), street.alias("street_level"),
+        _three_way("a_postal_code", "b_postal_code").alias("postal_level"),
         _three_way("a_country", "b_country").alias("country_level"), place.alias("place_level"),
     )
 
@@ -100,7 +93,7 @@ def score(vectors: DataFrame) -> DataFrame:
     rows = counts.limit(bound + 1).collect()
     if len(rows) > bound:
         raise AssertionError("more comparison patterns than levels allow")
-    patterns = [(tuple(r[c] for c in PATTERN_COLUMNS), r["n"]) for r in rows]
+    patterns = sorted((tuple(r[c] for c in PATTERN_COLUMNS), r["n"]) for r in rows)
     lam, m, u = fit_em(patterns)
     table = []
     for gamma, _ in patterns:

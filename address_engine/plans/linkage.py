@@ -102,11 +102,11 @@ def probabilistic_address_linkage(spark: SparkSession, tables_dir: str) -> DataF
 
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "probabilistic_address_linkage")
-    distinct = save(distinct_addresses(spark, tables_dir), posixpath.join(work, "distinct"))
     place = ["formatted_address", "lat", "lon"]
     stored = t.results().groupBy("address_key").agg(F.min_by(F.struct(*place), "geocoded_at").alias("p"))
     places = stored.select("address_key", F.sha2(F.to_json("p"), 256).alias("place_id"))
-    vectors = probabilistic.comparison_vectors(probabilistic.candidate_pairs(distinct), places)
+    addresses = save(distinct_addresses(spark, tables_dir).join(places, "address_key", "left"), posixpath.join(work, "addresses"))
+    vectors = probabilistic.comparison_vectors(probabilistic.candidate_pairs(addresses))
     return probabilistic.score(vectors).select(
         "key_a", "key_b", *probabilistic.PATTERN_COLUMNS, "match_weight", "match_probability"
     )

@@ -44,6 +44,27 @@ def test_blocking_finds_every_one_edit_pair(spark):
     assert got == want
 
 
+def test_candidate_pairs_are_formed_once_and_not_gathered(spark):
+    from address_engine.operators.probabilistic import candidate_pairs
+
+    streets = ["a", "b", "ab", "cb", "oak street", "oak streets", "elm street", "oak avenue", "oak street", "ash streets"]
+    rows = [(f"k{i}", s, "c", None, None, None) for i, s in enumerate(streets)]
+    df = spark.createDataFrame(rows, "address_key string, street string, city string, postal_code string, country string, place_id string")
+    pairs = candidate_pairs(df)
+    got = [(r.a_address_key, r.b_address_key) for r in pairs.collect()]
+
+    def share(s, t):
+        n = max(len(s), len(t)) - 1
+        h = n // 2
+        return min(len(s), len(t)) >= n and (s[:h] == t[:h] or s[len(s) - (n - h):] == t[len(t) - (n - h):])
+
+    want = [(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and share(a[1], b[1])]
+    assert sorted(got) == sorted(want)
+    # Pairs outnumber addresses by far: one join makes them and nothing regroups them.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Aggregate" not in plan
+
+
 def test_components_on_a_long_chain(spark, tmp_path):
     # Hashed names put the chain in no helpful order.
     n = 1500
