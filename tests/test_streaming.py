@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from address_engine.plans import cleaning, runs, streams
+from address_engine.sources.tables import Tables
+from address_engine.streaming import queries as sq
 from tests.oracle import assert_same, duck, rows_of_spark
 
 
@@ -44,6 +46,19 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir, tmp_path, job, sql):
     assert_same(out, duck(odd_dir), sql)
 
 
+@pytest.mark.parametrize("job", ["new_addresses"])
+def test_keys_seen_are_kept_on_disk(spark, odd_dir, tmp_path, job):
+    rows = sq.address_stream(spark, os.path.join(odd_dir, "raw_addresses*.parquet"))
+    places = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    if job == "dedupe_source":
+        query = sq.start_dedupe_source(rows, *places)
+    else:
+        query = sq.start_new_addresses(rows, Tables(spark, odd_dir).rules(), *places)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert all(spark.conf.get(k, None) is None for k in sq.KEYS_ON_DISK), "the session keeps its own settings"
+
+
 def test_new_addresses_equal_cleaning_run(spark, odd_dir, tmp_path):
     full, files, landing = staged_feed(spark, odd_dir, str(tmp_path), 4)
     work = str(tmp_path / "work")
