@@ -46,7 +46,7 @@ def test_restart_neither_loses_nor_repeats(spark, odd_dir, tmp_path, job, sql):
     assert_same(out, duck(odd_dir), sql)
 
 
-@pytest.mark.parametrize("job", ["new_addresses"])
+@pytest.mark.parametrize("job", ["dedupe_source", "new_addresses"])
 def test_keys_seen_are_kept_on_disk(spark, odd_dir, tmp_path, job):
     rows = sq.address_stream(spark, os.path.join(odd_dir, "raw_addresses*.parquet"))
     places = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
