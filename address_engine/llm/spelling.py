@@ -22,16 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from address_engine.llm.text import ascii_lower, saved, split_words, work_path
+from address_engine.llm.text import ascii_lower, saved, work_path
 
-NOT_LETTERS = "[^a-zÀ-ÿ]+"
+LETTER = "[a-zÀ-ÿ]"
 
 
 def count_words(docs: DataFrame, text_col: str, min_length: int, min_count: int) -> DataFrame:
     """``(word, n)`` for the lower-cased words of all texts that are long and frequent enough."""
-    words = docs.select(F.explode(split_words(ascii_lower(F.coalesce(text_col, F.lit(""))), NOT_LETTERS)).alias("word"))
-    return words.filter(F.char_length("word") >= min_length).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
+    long_words = F.lit(f"{LETTER}{{{max(min_length, 1)},}}")  # shorter ones never become rows
+    words = docs.select(F.explode(F.regexp_extract_all(ascii_lower(F.coalesce(text_col, F.lit(""))), long_words, F.lit(0))).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
 
 
 def _cut(word: Column, first: Column, length: Column) -> Column:
