@@ -125,6 +125,18 @@ def test_outcomes(spark):
     assert street["k0"].pos == 0 and street["k0"].precision == "street"
 
 
+def test_each_reply_is_parsed_once(spark):
+    rows = spark.createDataFrame([("k", "{}", True)], "address_key string, body string, found boolean")
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+    once = parsers(rows.select(rx.parsed("body")))
+    assert once > 0
+    assert parsers(matching.accept_matches(rows)) == once
+    assert parsers(matching.decode_responses(rows)) == once
+
+
 def test_decode_keeps_empty_replies(spark):
     df = spark.createDataFrame([("a", json.dumps({"status": "ok", "candidates": []}), True),
                                 ("b", json.dumps({"status": "ok", "candidates": [cand(), cand()]}), True),
